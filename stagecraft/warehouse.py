@@ -73,7 +73,7 @@ class Warehouse:
         return self.spark.table(self.name(table))
 
     def exists(self, table: str) -> bool:
-        return self.spark.catalog.tableExists(table, self.database)
+        return self.spark.catalog.tableExists(f"{self.database}.{table}")
 
     def folder(self, *parts: str) -> str:
         """A folder inside this warehouse, e.g. for stream checkpoints."""
