@@ -122,7 +122,10 @@ def data_records(lines: DataFrame, lines_per_block: int = LINES_PER_BLOCK) -> Da
 
 
 def split_fields(record: Column) -> Column:
-    """The record's fields as text, quotes removed and doubled quotes undone."""
+    """The record's fields as text, quotes removed and doubled quotes undone.
+
+    A quoted field without its closing quote is kept as raw text.
+    """
     raw = F.regexp_extract_all(record, F.lit(FIELD_PATTERN), F.lit(1))
 
     def unquote(f: Column) -> Column:

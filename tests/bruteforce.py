@@ -28,11 +28,28 @@ def split_records(lines: list[tuple[int, str]]) -> list[tuple[int, str]]:
     return out
 
 
+def _terminated(record: str, i: int) -> bool:
+    """Whether the quoted field opening at i has its closing quote."""
+    j = i + 1
+    while j < len(record):
+        if record[j] == '"':
+            if j + 1 < len(record) and record[j + 1] == '"':
+                j += 2
+                continue
+            return True
+        j += 1
+    return False
+
+
 def split_fields(record: str) -> list[str | None]:
+    """Fields with quotes removed; unquoted empty -> None, quoted empty -> ''.
+
+    A quoted field with no closing quote is kept as raw text.
+    """
     """Fields with quotes removed; unquoted empty -> None, quoted empty -> ''."""
     fields, i, n = [], 0, len(record)
     while True:
-        if i < n and record[i] == '"':
+        if i < n and record[i] == '"' and _terminated(record, i):
             j, buf = i + 1, []
             while j < n:
                 if record[j] == '"':
