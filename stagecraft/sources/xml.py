@@ -21,16 +21,19 @@ from . import xmlparse
 cloudpickle.register_pickle_by_value(sys.modules[xmlparse.__name__])
 
 _parse_fn = xmlparse.parse_series
+_udf = None
 
 
-@F.pandas_udf("tree string, error string")
 def _xml_tree_json(bodies: pd.Series) -> pd.DataFrame:
     return _parse_fn(bodies)
 
 
 def tree_json(body: Column) -> Column:
     """struct<tree: JSON text of the root element, error: why the body was rejected>."""
-    return _xml_tree_json(body)
+    global _udf
+    if _udf is None:
+        _udf = F.pandas_udf(_xml_tree_json, "tree string, error string")
+    return _udf(body)
 
 
 def parse_documents(files: DataFrame, body_col: str = "body") -> DataFrame:
