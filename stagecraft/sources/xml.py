@@ -10,7 +10,6 @@ from __future__ import annotations
 
 import sys
 
-import pandas as pd
 from pyspark import cloudpickle
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -20,19 +19,14 @@ from . import xmlparse
 # Ship the parser by value so executors need not import this package.
 cloudpickle.register_pickle_by_value(sys.modules[xmlparse.__name__])
 
-_parse_fn = xmlparse.parse_series
 _udf = None
 
 
-def _xml_tree_json(bodies: pd.Series) -> pd.DataFrame:
-    return _parse_fn(bodies)
-
-
 def tree_json(body: Column) -> Column:
     """struct<tree: JSON text of the root element, error: why the body was rejected>."""
     global _udf
     if _udf is None:
-        _udf = F.pandas_udf(_xml_tree_json, "tree string, error string")
+        _udf = F.pandas_udf(xmlparse.parse_series, "tree string, error string")
     return _udf(body)
 
 

@@ -19,6 +19,8 @@ from __future__ import annotations
 import json
 import xml.parsers.expat
 
+import pandas as pd
+
 
 class DoctypeRejected(Exception):
     pass
@@ -90,9 +92,7 @@ def parse_tree(body):
     return json.dumps(roots[0], ensure_ascii=False, separators=(",", ":")), None
 
 
-def parse_series(bodies):
+def parse_series(bodies: pd.Series) -> pd.DataFrame:
     """Vectorised form for a pandas UDF: a Series of bodies to a frame (tree, error)."""
-    import pandas as pd
-
     out = [parse_tree(b) for b in bodies]
     return pd.DataFrame({"tree": [o[0] for o in out], "error": [o[1] for o in out]})
