@@ -1,15 +1,16 @@
 """Document fingerprints from which the differing paragraphs can be read back.
 
-A fingerprint is an invertible Bloom lookup table: each distinct paragraph's
-digest goes into three of 24 cells, and a cell keeps the count, the XOR of the
-digests and the XOR of their check sums. Subtracting two tables cancels what
-the texts share. A cell that holds a single digest gives it away; taking it out
-of its other cells uncovers more, until the table is empty.
+A fingerprint is an invertible Bloom lookup table: the digest of each distinct
+paragraph goes into three of 24 cells, one for each of three hashes, and a cell
+is the XOR of its digests. Subtracting two tables, which is XOR again, cancels
+what the texts share. Digests carry a check sum, so a cell that holds a single
+one gives it away; taking it out of its other cells uncovers more, until the
+table is empty.
 
 If too much differs for the table to empty, both texts are laid out again on a
-larger one: 16 tables of 24 cells, each for the digests of one value of four
-more bits, and so on for those that still fail. So any difference is recovered
-whole, at a cost that follows the number of paragraphs.
+larger one: up to 32 tables, each for its share of the digests, and so on for
+those that still fail. So any difference is recovered whole, at a cost that
+follows the number of paragraphs.
 
 Everything is a column expression of Spark's own functions.
 """
@@ -21,14 +22,24 @@ from pyspark.sql import functions as F
 
 #: Paragraphs end at line breaks; long ones are cut at the ends of sentences.
 BOUNDARY = r"\n|(?<=[.!?]) +"
-CELLS, FAN_OUT = 8, 16  # cells for each of the three hashes; tables in place of a failed one
-LEVELS = 6  # room for over a hundred million differing paragraphs
+CELL_BITS = 3
+CELLS = 1 << CELL_BITS  # for each of the three hashes
+CHECK_BITS = 16  # lowest bits of a digest; the next nine choose its cells, the rest its table
+TABLES, LOAD = 32, 10  # most tables in place of a failed one; digests of both texts meant for each
+LEVELS = 6
+
+
+def _checked(value: Column) -> Column:
+    """A digest of 48 bits and the check sum that belongs to them."""
+    check = F.xxhash64(value).bitwiseAND(F.lit((1 << CHECK_BITS) - 1))
+    return F.shiftleft(value, CHECK_BITS).bitwiseOR(check)
 
 
 def digests(text: Column, boundary: str = BOUNDARY) -> Column:
     """The digests of a text's distinct paragraphs; none for a null or empty text."""
     parts = F.filter(F.split(F.coalesce(text, F.lit("")), boundary), lambda part: part != "")
-    return F.array_distinct(F.transform(parts, lambda part: F.xxhash64(part)))
+    short = F.transform(parts, lambda part: F.shiftrightunsigned(F.xxhash64(part), CHECK_BITS))
+    return F.transform(F.array_distinct(short), _checked)
 
 
 def _let(value: Column, use) -> Column:
@@ -36,85 +47,83 @@ def _let(value: Column, use) -> Column:
     return F.element_at(F.transform(F.array(value), use), 1)
 
 
-
-
-def _hash(digest: Column, k: int) -> Column:
-    return F.shiftrightunsigned(digest, 3 * k).bitwiseAND(F.lit(CELLS - 1))
+def _in_cell(digest: Column, k: int, cell: Column) -> Column:
+    """Whether a digest's k-th hash is the cell."""
+    return F.shiftrightunsigned(digest, CHECK_BITS + 3 * k).bitwiseAND(F.lit(CELLS - 1)) == cell
 
 
 def table(own: Column) -> Column:
     """The cells of an array of digests, 8 for each hash."""
-    nothing = F.lit(0).cast("long")
+    numbers = F.array(*(F.lit(c).cast("long") for c in range(CELLS)))
 
     def cells(k: int) -> Column:
-        held = lambda inside: F.struct(
-            F.size(inside).alias("n"),
-            F.aggregate(inside, nothing, lambda a, b: a.bitwiseXOR(b)).alias("digests"),
-            F.aggregate(inside, nothing, lambda a, b: a.bitwiseXOR(F.xxhash64(b))).alias("checks"),
-        )
-        return F.transform(F.sequence(F.lit(0), F.lit(CELLS - 1)), lambda c: _let(F.filter(own, lambda digest: _hash(digest, k) == c), held))
+        return F.transform(numbers, lambda c: F.aggregate(own, F.lit(0).cast("long"), lambda cell, digest: F.when(_in_cell(digest, k, c), cell.bitwiseXOR(digest)).otherwise(cell)))
 
     return F.concat(*(cells(k) for k in range(3)))
 
 
-def fingerprint(own: Column) -> Column:
-    """The table of an array of digests as text, equal for equal sets of paragraphs."""
-    return F.array_join(F.transform(table(own), lambda cell: F.concat(F.hex(cell["n"]), F.lit("."), F.hex(cell["digests"]))), "-")
+def with_sketch(rows: DataFrame, text: Column, into: str) -> DataFrame:
+    """`rows` with the digests and the cells of a text, as a struct column."""
+    rows = rows.withColumn(into, digests(text))
+    return rows.withColumn(into, F.struct(F.col(into).alias("digests"), table(F.col(into)).alias("cells")))
 
 
-def _subtracted(left: Column, right: Column) -> Column:
-    return F.zip_with(left, right, lambda a, b: F.struct((a["n"] - b["n"]).alias("n"), a["digests"].bitwiseXOR(b["digests"]).alias("digests"), a["checks"].bitwiseXOR(b["checks"]).alias("checks")))
+def fingerprint(sketch: str) -> Column:
+    """The table of a sketch as text, equal for equal sets of paragraphs."""
+    return F.array_join(F.transform(f"{sketch}.cells", lambda cell: F.hex(cell)), "-")
 
 
 def _peeled(cells: Column) -> Column:
-    """A difference's digests, and whether its table became empty."""
-    start = F.struct(cells.alias("cells"), F.array().cast("array<bigint>").alias("found"), F.lit(True).alias("more"))
+    """The digests in a difference of two tables, and whether it became empty."""
+    state = lambda cells, found, last: F.struct(cells.alias("cells"), found.alias("found"), last.alias("last"))
+    none = F.array().cast("array<bigint>")
+    alone = lambda cell: (cell != 0) & (_checked(F.shiftrightunsigned(cell, CHECK_BITS)) == cell)
 
-    def step(state: Column, _: Column) -> Column:
-        pure = lambda cell: (F.abs(cell["n"]) == 1) & (F.xxhash64(cell["digests"]) == cell["checks"])
+    def without(cells: Column, digests: Column) -> Column:
+        def left(cell: Column, place: Column) -> Column:
+            k, c = F.shiftright(place, CELL_BITS), place.bitwiseAND(F.lit(CELLS - 1)).cast("long")
+            inside = lambda digest: F.call_function("shiftrightunsigned", digest, k * 3 + CHECK_BITS).bitwiseAND(F.lit(CELLS - 1)) == c
+            return F.aggregate(digests, cell, lambda rest, digest: F.when(inside(digest), rest.bitwiseXOR(digest)).otherwise(rest))
 
-        def without(cell: Column) -> Column:
-            digest, check = cell["digests"], cell["checks"]
-            places = F.array(*(_hash(digest, k) + CELLS * k for k in range(3)))
-            taken = lambda other, place: F.when(
-                F.array_contains(places, place.cast("long")),
-                F.struct((other["n"] - cell["n"]).alias("n"), other["digests"].bitwiseXOR(digest).alias("digests"), other["checks"].bitwiseXOR(check).alias("checks")),
-            ).otherwise(other)
-            return F.struct(F.transform(state["cells"], taken).alias("cells"), F.array_append(state["found"], digest).alias("found"), F.lit(True).alias("more"))
+        return F.transform(cells, left)
 
-        stuck = F.struct(state["cells"].alias("cells"), state["found"].alias("found"), F.lit(False).alias("more"))
-        # The first single digest, if there is one; a stuck or empty table stays as it is.
-        return F.when(~state["more"], state).otherwise(_let(F.get(F.filter(state["cells"], pure), F.lit(0)), lambda cell: F.when(cell.isNull(), stuck).otherwise(_let(cell, without))))
+    def turn(now: Column, _: Column) -> Column:
+        single = F.array_distinct(F.filter(now["cells"], alone))
+        after = lambda got: F.when(F.size(got) == 0, state(now["cells"], now["found"], F.lit(True))).otherwise(state(without(now["cells"], got), F.concat(now["found"], got), F.lit(False)))
+        return F.when(now["last"], now).otherwise(_let(single, after))
 
-    empty = lambda state: ~F.exists(state["cells"], lambda cell: (cell["n"] != 0) | (cell["digests"] != 0) | (cell["checks"] != 0))
-    done = lambda state: F.struct(state["found"].alias("found"), empty(state).alias("whole"))
-    return F.aggregate(F.sequence(F.lit(0), F.lit(3 * CELLS)), start, step, done)
+    turns = F.array(*(F.lit(k) for k in range(3 * CELLS)))  # each takes one digest at least
+    done = lambda now: F.struct(now["found"].alias("found"), (~F.exists(now["cells"], lambda cell: cell != 0)).alias("whole"))
+    return F.aggregate(turns, state(cells, none, F.lit(False)), turn, done)
 
 
 def with_differences(rows: DataFrame, left: str, right: str, into: str) -> DataFrame:
-    """`rows` with the digests that only one of two columns of digests holds, in no fixed order."""
+    """`rows` with the digests that only one of two sketches holds, in no fixed order."""
     sides = lambda a, b, found, whole: F.struct(a.alias("a"), b.alias("b"), found.alias("found"), F.lit(whole).alias("whole"))
     none = F.array().cast("array<bigint>")
 
-    def step(level: int):
-        chosen = lambda own, k: F.filter(own, lambda digest: F.shiftrightunsigned(digest, 9 + 4 * level).bitwiseAND(F.lit(FAN_OUT - 1)) == k)
+    def larger(a: Column, b: Column, level: int) -> Column:
+        tables = F.least(F.lit(TABLES), F.greatest(F.lit(2), F.ceil((F.size(a) + F.size(b)) / LOAD).cast("int")))
+        chosen = lambda own, k, n: F.filter(own, lambda digest: F.shiftrightunsigned(digest, CHECK_BITS + 9 + 5 * level) % n == k)
+        return _let(tables, lambda n: F.transform(F.sequence(F.lit(0), n - 1), lambda k: sides(chosen(a, k, n), chosen(b, k, n), none, False)))
 
-        def attempt(pair: Column) -> Column:
-            larger = F.transform(F.sequence(F.lit(0), F.lit(FAN_OUT - 1)), lambda k: sides(chosen(pair["a"], k), chosen(pair["b"], k), none, False))
-            peeled = _let(_peeled(_subtracted(table(pair["a"]), table(pair["b"]))), lambda got: F.when(got["whole"], F.array(sides(none, none, got["found"], True))).otherwise(larger))
-            return F.when(pair["whole"], F.array(pair)).otherwise(peeled)
+    def attempt(cells: Column, a: Column, b: Column, level: int) -> Column:
+        return _let(_peeled(cells), lambda got: F.when(got["whole"], F.array(sides(none, none, got["found"], True))).otherwise(larger(a, b, level)))
 
-        return attempt
+    def again(level: int):
+        # Tables are subtracted by XOR, so what both sides would add to theirs can go into one.
+        return lambda pair: F.when(pair["whole"], F.array(pair)).otherwise(attempt(table(F.concat(pair["a"], pair["b"])), pair["a"], pair["b"], level))
 
-    # Digests that fail on every level agree in 33 bits; those few are compared one by one.
+    apart = F.zip_with(f"{left}.cells", f"{right}.cells", lambda a, b: a.bitwiseXOR(b))
+    out = rows.withColumn(into, attempt(apart, F.col(f"{left}.digests"), F.col(f"{right}.digests"), 0))
+    for level in range(1, LEVELS):
+        out = out.withColumn(into, F.flatten(F.transform(into, again(level))))
+    # What fails on every level has digests that agree in nearly all bits; those few are compared one by one.
     found = lambda pair: F.when(pair["whole"], pair["found"]).otherwise(F.concat(F.array_except(pair["a"], pair["b"]), F.array_except(pair["b"], pair["a"])))
-    out = rows.withColumn(into, F.array(sides(F.col(left), F.col(right), none, False)))
-    for level in range(LEVELS):
-        out = out.withColumn(into, F.flatten(F.transform(into, step(level))))
     return out.withColumn(into, F.flatten(F.transform(into, found)))
 
 
 def likeness(left: str, right: str, differences: str) -> Column:
     """Shared paragraphs among all paragraphs of two texts, 0 to 1; 1 for two texts without any."""
-    total, apart = F.size(left) + F.size(right), F.size(differences)
+    total, apart = F.size(f"{left}.digests") + F.size(f"{right}.digests"), F.size(differences)
     return F.when(total == 0, F.lit(1.0)).otherwise((total - apart) / (total + apart))

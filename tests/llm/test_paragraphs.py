@@ -14,11 +14,11 @@ def test_differing_paragraphs_are_recovered(make):
         for m in (0, 1, 3, 20, 200):
             rows.append((" ".join(own), "\n".join(own[m:] + text(m))))
     rows += [(None, ""), (None, "a"), ("a\n\na\nb", "b\na"), ("same", "same")]
-    out = make(rows, "a string, b string").withColumn("da", P.digests(F.col("a"))).withColumn("db", P.digests(F.col("b")))
-    out = P.with_differences(out, "da", "db", "d").withColumn("near", P.likeness("da", "db", "d"))
-    out = out.withColumn("fa", P.fingerprint(F.col("da"))).withColumn("fb", P.fingerprint(F.col("db")))
+    out = P.with_sketch(P.with_sketch(make(rows, "a string, b string"), F.col("a"), "left"), F.col("b"), "right")
+    out = P.with_differences(out, "left", "right", "d").withColumn("near", P.likeness("left", "right", "d"))
+    out = out.withColumn("fa", P.fingerprint("left")).withColumn("fb", P.fingerprint("right"))
     for r in out.collect():
-        a, b = set(r.da), set(r.db)
+        a, b = set(r.left.digests), set(r.right.digests)
         assert sorted(r.d) == sorted(a ^ b)
         assert r.near == (len(a & b) / len(a | b) if a | b else 1.0)
         assert (r.fa == r.fb) == (a == b)
