@@ -61,10 +61,10 @@ class Encoder:
         return at[:-1], at[1:]
 
     def encoded(self, piece: bytes) -> list[int]:
-        word = piece[1:] if piece[:1] == b" " else piece
-        if word.isalpha():  # one token of the pattern: only the merges are left to do
+        text = piece.decode()
+        if text.removeprefix(" ").isalpha():  # one token of the pattern: only the merges are left to do
             return [token.id for token in self.model.tokenize(piece.decode("latin-1").translate(AS_TEXT))]
-        return self.tokenizer.encode(piece.decode(), add_special_tokens=False).ids
+        return self.tokenizer.encode(text, add_special_tokens=False).ids
 
     def ids(self, data: np.ndarray, bounds: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """The ids of all texts in a row, and where each text's ids start and end."""
