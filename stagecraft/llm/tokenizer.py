@@ -10,6 +10,7 @@ from __future__ import annotations
 
 import json
 import os
+from itertools import chain
 
 import numpy as np
 import pyarrow as pa
@@ -25,6 +26,9 @@ MARK = (_codes > 0x20) & (_codes < 0x7F) & ~LETTER & ~np.isin(_codes, [ord("'"),
 #: Byte-level BPE writes bytes as characters: printable ones as they are, the others from U+0100 on.
 PRINTABLE = [*range(0x21, 0x7F), *range(0xA1, 0xAD), *range(0xAE, 0x100)]
 AS_TEXT = {byte: 0x100 + n for n, byte in enumerate(b for b in range(256) if b not in PRINTABLE)}
+AS_SPACE = chr(AS_TEXT[SPACE])
+#: Distinct pieces that a task remembers from one block to the next.
+REMEMBERED = 1 << 19
 
 
 def tokenizer_json(path: str | None = None) -> str:
@@ -46,6 +50,7 @@ class Encoder:
         self.tokenizer = Tokenizer.from_str(source)
         self.tokenizer.encode_special_tokens = True  # their strings in a text are ordinary text
         self.model = self.tokenizer.model
+        self.known: dict[bytes, list[int]] = {}
         vocabulary = self.tokenizer.get_vocab()
         self.sizes = np.zeros(max(vocabulary.values(), default=0) + 1, np.int64)  # bytes of each token
         self.sizes[list(vocabulary.values())] = [len(token) for token in vocabulary]
@@ -62,8 +67,10 @@ class Encoder:
 
     def encoded(self, piece: bytes) -> list[int]:
         text = piece.decode()
-        if text.removeprefix(" ").isalpha():  # one token of the pattern: only the merges are left to do
-            return [token.id for token in self.model.tokenize(piece.decode("latin-1").translate(AS_TEXT))]
+        word = text[1:] if text[0] == " " else text
+        if word.isalpha():  # one token of the pattern: only the merges are left to do
+            plain = word if word.isascii() else word.encode().decode("latin-1").translate(AS_TEXT)
+            return [token.id for token in self.model.tokenize(plain if word is text else AS_SPACE + plain)]
         return self.tokenizer.encode(text, add_special_tokens=False).ids
 
     def ids(self, data: np.ndarray, bounds: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
@@ -72,9 +79,15 @@ class Encoder:
             return np.zeros(0, np.int64), np.zeros(len(bounds), np.int64)
         starts, ends = self.pieces(data, bounds)
         codes, distinct = coded(data, starts, ends)
-        each = [self.encoded(piece) for piece in distinct.to_pylist()]
+        if len(self.known) > REMEMBERED:
+            self.known.clear()
+        known, each = self.known, []
+        for piece in distinct.to_pylist():
+            if (own := known.get(piece)) is None:
+                own = known[piece] = self.encoded(piece)
+            each.append(own)
         sizes = np.fromiter(map(len, each), np.int64, len(each))
-        flat = np.fromiter((i for ids in each for i in ids), np.int64, int(sizes.sum()))
+        flat = np.fromiter(chain.from_iterable(each), np.int64, int(sizes.sum()))
         counts = sizes[codes]
         ends_at = np.cumsum(counts)
         shift = (np.cumsum(sizes) - sizes)[codes] - (ends_at - counts)
