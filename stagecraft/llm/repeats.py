@@ -20,12 +20,14 @@ from itertools import compress
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from .words import SPACES, blocks, hashed, mixed, text_buffer, word_spans
 
-CANDIDATES = "key bigint, weight int, row bigint, first int, last int"
+#: `run` holds the first window in its upper half and the last in its lower; it is negative if the run repeats for certain.
+CANDIDATES = "key bigint, row bigint, run bigint"
+RUN = (1 << 63) - 1
 
 
 def levels(window: int) -> list[int]:
@@ -63,7 +65,7 @@ def _level(batches: Iterator[pa.RecordBatch], length: int, window: int) -> Itera
     """One row for each run of neighbouring windows that share their least sub-window of `length` words.
 
     A run that an equal sub-window precedes in the block repeats for certain;
-    it gets a key of its own and a weight of 2, which lets it pass the count.
+    it gets a key of its own and counts twice, which lets it pass.
     """
     for block in blocks(batches, "text"):
         data, bounds = text_buffer(block.column("text"))
@@ -76,8 +78,8 @@ def _level(batches: Iterator[pa.RecordBatch], length: int, window: int) -> Itera
             runs = block.column("runs")
             flat, each = _joined(runs)
             edges = np.zeros(len(starts) + 1, np.int32)
-            first = np.repeat(at[:-1], each // 1) + (flat >> 32)
-            last = np.repeat(at[:-1], each // 1) + (flat & 0xFFFFFFFF)
+            first = np.repeat(at[:-1], each) + (flat >> 32)
+            last = np.repeat(at[:-1], each) + (flat & 0xFFFFFFFF)
             np.add.at(edges, first, 1)
             np.add.at(edges, last + 1, -1)
             is_window &= np.cumsum(edges[:-1]) > 0
@@ -90,16 +92,14 @@ def _level(batches: Iterator[pa.RecordBatch], length: int, window: int) -> Itera
         first, last = live[new], live[np.append(np.flatnonzero(new)[1:], len(live)) - 1]
         keys = hashes[anchor[first]]
         _, once, slot, count = np.unique(keys, return_index=True, return_inverse=True, return_counts=True)
-        weight = np.minimum(count[slot], 2)
+        certain = (count[slot] > 1).astype(np.uint64) << np.uint64(63)
         doc = np.searchsorted(at, first, side="right") - 1
         row = block.column("row").to_numpy()[doc]
         again = np.ones(len(keys), bool)
         again[once] = False
         keys = np.where(again, mixed(mixed(keys, row.astype(np.uint64)), first.astype(np.uint64)), keys)
-        yield pa.RecordBatch.from_arrays(
-            [pa.array(keys.view(np.int64)), pa.array(weight.astype(np.int32)), pa.array(row), pa.array((first - at[doc]).astype(np.int32)), pa.array((last - at[doc]).astype(np.int32))],
-            ["key", "weight", "row", "first", "last"],
-        )
+        run = ((first - at[doc]).astype(np.uint64) << np.uint64(32) | (last - at[doc]).astype(np.uint64) | certain).view(np.int64)
+        yield pa.RecordBatch.from_arrays([pa.array(keys.view(np.int64)), pa.array(row), pa.array(run)], ["key", "row", "run"])
 
 
 def _kept(window: int, text: str, runs: str, names: list[str]):
@@ -141,9 +141,10 @@ def without_repeats(docs: DataFrame, window: int = 35, id: str = "doc_id", text:
     for length in levels(window):
         level = rows.select("row", "text") if found is None else rows.select("row", "text").join(found, "row")
         seen = level.mapInArrow(lambda batches, length=length: _level(batches, length, window), CANDIDATES).repartition(parts, "key")
-        repeated = seen.groupBy("key").agg(F.sum("weight").alias("times")).where("times > 1").select("key")
-        run = F.shiftleft(F.col("first").cast("long"), 32) + F.col("last")
-        found = seen.join(repeated, "key", "left_semi").groupBy("row").agg(F.collect_list(run).alias("runs"))
+        # A key has one uncertain row for each block at most, so no group is large. One sort serves the count and the choice.
+        times = F.sum(F.when(F.col("run") < 0, 2).otherwise(1)).over(Window.partitionBy("key"))
+        repeated = seen.withColumn("times", times).where("times > 1")
+        found = repeated.groupBy("row").agg(F.collect_list(F.col("run").bitwiseAND(F.lit(RUN))).alias("runs"))
     schema = f"id {dict(rows.dtypes)['id']}, n_words bigint, n_removed bigint, kept string"
     out = rows.join(found, "row", "left").select("id", "text", "runs").mapInArrow(_kept(window, "text", "runs", ["id"]), schema)
     return out.withColumnRenamed("id", id)
