@@ -20,8 +20,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-#: Paragraphs end at line breaks; long ones are cut at the ends of sentences.
-BOUNDARY = r"\n|(?<=[.!?]) +"
+#: Paragraphs end at line breaks; long ones are cut after sentences of 80 characters or more.
+BOUNDARY = r"\n|(?<=[.!?])(?<=[^.!?\n]{80}.) +"
 CELL_BITS = 3
 CELLS = 1 << CELL_BITS  # for each of the three hashes
 CHECK_BITS = 16  # lowest bits of a digest; the next nine choose its cells, the rest its table

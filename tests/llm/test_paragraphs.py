@@ -7,7 +7,7 @@ from stagecraft.llm import paragraphs as P
 
 def test_differing_paragraphs_are_recovered(make):
     rng = random.Random(2)
-    text = lambda n: [f"Part {rng.randrange(10**6)}." for _ in range(n)]
+    text = lambda n: [f"Part {rng.randrange(10**6)} {'x' * 80}." for _ in range(n)]
     rows = []
     for n in (0, 1, 5, 40, 900):
         own = text(n)
