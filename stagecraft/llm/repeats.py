@@ -139,7 +139,7 @@ def without_repeats(docs: DataFrame, window: int = 35, id: str = "doc_id", text:
     rows = rows.withColumn("row", F.xxhash64("id", "text")).repartition(parts, "row")
     found = None
     for length in levels(window):
-        level = rows.select("row", "text") if found is None else rows.select("row", "text").join(found, "row")
+        level = rows if found is None else rows.join(found, "row")
         seen = level.mapInArrow(lambda batches, length=length: _level(batches, length, window), CANDIDATES).repartition(parts, "key")
         # A key has one uncertain row for each block at most, so no group is large. One sort serves the count and the choice.
         times = F.sum(F.when(F.col("run") < 0, 2).otherwise(1)).over(Window.partitionBy("key"))
