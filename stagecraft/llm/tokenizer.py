@@ -10,7 +10,7 @@ from __future__ import annotations
 
 import json
 import os
-from itertools import chain
+from array import array
 
 import numpy as np
 import pyarrow as pa
@@ -50,7 +50,7 @@ class Encoder:
         self.tokenizer = Tokenizer.from_str(source)
         self.tokenizer.encode_special_tokens = True  # their strings in a text are ordinary text
         self.model = self.tokenizer.model
-        self.known: dict[bytes, list[int]] = {}
+        self.known: dict[bytes, bytes] = {}  # ids as 32-bit integers
         vocabulary = self.tokenizer.get_vocab()
         self.sizes = np.zeros(max(vocabulary.values(), default=0) + 1, np.int64)  # bytes of each token
         self.sizes[list(vocabulary.values())] = [len(token) for token in vocabulary]
@@ -76,7 +76,7 @@ class Encoder:
     def ids(self, data: np.ndarray, bounds: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """The ids of all texts in a row, and where each text's ids start and end."""
         if not len(data):
-            return np.zeros(0, np.int64), np.zeros(len(bounds), np.int64)
+            return np.zeros(0, np.int32), np.zeros(len(bounds), np.int64)
         starts, ends = self.pieces(data, bounds)
         codes, distinct = coded(data, starts, ends)
         if len(self.known) > REMEMBERED:
@@ -84,10 +84,10 @@ class Encoder:
         known, each = self.known, []
         for piece in distinct.to_pylist():
             if (own := known.get(piece)) is None:
-                own = known[piece] = self.encoded(piece)
+                own = known[piece] = array("i", self.encoded(piece)).tobytes()
             each.append(own)
-        sizes = np.fromiter(map(len, each), np.int64, len(each))
-        flat = np.fromiter(chain.from_iterable(each), np.int64, int(sizes.sum()))
+        sizes = np.fromiter(map(len, each), np.int64, len(each)) // 4
+        flat = np.frombuffer(b"".join(each), np.int32)
         counts = sizes[codes]
         ends_at = np.cumsum(counts)
         shift = (np.cumsum(sizes) - sizes)[codes] - (ends_at - counts)
