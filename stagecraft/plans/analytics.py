@@ -163,7 +163,7 @@ def customer_revenue_rank(spark: SparkSession, data_dir: str) -> DataFrame:
     s = _sales_with_amount(Stage.open(spark, data_dir)).where(F.col("customer_id").isNotNull())
     per = s.groupBy("customer_id").agg(
         F.count(F.lit(1)).alias("sales"), F.coalesce(F.sum("amount"), F.lit(0)).cast("decimal(38,2)").alias("revenue")
-    )
+    ).checkpoint()
     total = per.agg(F.sum("revenue").alias("_total"))
     ranked = global_rank_desc(per, "revenue")
     share = F.when(F.col("_total") != 0, F.col("revenue").cast("double") / F.col("_total").cast("double"))

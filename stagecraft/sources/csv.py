@@ -20,8 +20,9 @@ from pyspark.sql import functions as F
 
 LINES_PER_BLOCK = 1 << 14
 
-# One field: a quoted run (with doubled quotes inside) or an unquoted run.
-FIELD_PATTERN = r'(?:^|,)("(?:[^"]|"")*"|[^,]*)'
+# One field after its comma: a quoted run (with doubled quotes inside) or an unquoted run. Possessive, so that
+# the matcher keeps no state for each character and fields of any length fit.
+FIELD_PATTERN = r',("[^"]*+(?:""[^"]*+)*+"|[^,]*+)'
 
 SALES_SPEC = [
     ("sale_id", "int64"),
@@ -126,10 +127,10 @@ def split_fields(record: Column) -> Column:
 
     A quoted field without its closing quote is kept as raw text.
     """
-    raw = F.regexp_extract_all(record, F.lit(FIELD_PATTERN), F.lit(1))
+    raw = F.regexp_extract_all(F.concat(F.lit(","), record), F.lit(FIELD_PATTERN), F.lit(1))
 
     def unquote(f: Column) -> Column:
-        quoted = f.rlike(r'^"[\s\S]*"$') & (F.length(f) >= 2)
+        quoted = F.startswith(f, F.lit('"')) & F.endswith(f, F.lit('"')) & (F.length(f) >= 2)
         inner = F.replace(F.substring(f, 2, F.length(f) - 2), F.lit('""'), F.lit('"'))
         return F.when(f == "", F.lit(None)).when(quoted, inner).otherwise(f)
 

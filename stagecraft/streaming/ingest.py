@@ -43,9 +43,16 @@ def _partitioned(wh: Warehouse, table: str, ddl: str) -> None:
 
 
 def _overwrite_batch(wh: Warehouse, table: str, df: DataFrame) -> None:
+    """Replace the partition of this batch only; insertInto takes the mode from the session, not from an option."""
     target = wh.table(table).schema
     cols = [F.col(c).cast(f.dataType).alias(f.name) for c, f in zip(df.columns, target.fields)]
-    df.select(*cols).write.option("partitionOverwriteMode", "dynamic").insertInto(wh.name(table), overwrite=True)
+    conf, mode = df.sparkSession.conf, "spark.sql.sources.partitionOverwriteMode"
+    before = conf.get(mode)
+    conf.set(mode, "dynamic")
+    try:
+        df.select(*cols).write.insertInto(wh.name(table), overwrite=True)
+    finally:
+        conf.set(mode, before)
 
 
 def _digests(lines: DataFrame) -> DataFrame:

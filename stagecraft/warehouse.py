@@ -81,12 +81,16 @@ class Warehouse:
 
     # -- sinks ---------------------------------------------------------------
     def replace(self, table: str, ddl: str, properties: dict[str, str] | None = None) -> DataFrame:
-        """Start a table afresh with declared columns, discarding its rows."""
+        """Start a table afresh with declared columns, discarding its rows and its load history."""
         self.spark.sql(f"DROP TABLE IF EXISTS {self.name(table)}")
         props = ""
         if properties:
             props = " TBLPROPERTIES (" + ", ".join(f"'{k}' = '{v}'" for k, v in properties.items()) + ")"
         self.spark.sql(f"CREATE TABLE {self.name(table)} ({ddl}) USING parquet{props}")
+        if table != LEDGER and self.exists(LEDGER):
+            loads = self.table(LEDGER)
+            if not loads.where(F.col("target") == table).isEmpty():
+                self.reload(LEDGER, loads.where(~F.col("target").eqNullSafe(table)))
         return self.table(table)
 
     def ensure(self, table: str, ddl: str) -> DataFrame:

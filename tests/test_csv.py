@@ -89,3 +89,12 @@ def test_whole_files_match_reference(spark, small):
         by_file[r["file_id"]].append((r["line_no"], r["line"]))
     want = {(f, s): rec for f, ls in by_file.items() for s, rec in B.split_records(ls)}
     assert got == want
+
+
+def test_fields_match_reference(spark, small):
+    """Fields, not only records, of made-up lines and of every line supplied."""
+    made_up = [",a,b", "", ",", ',"x,""y""",', '"' + "long, " * 200_000 + '",1', '"open,2', ",,", '"",a']
+    lines = [r.line for r in spark.read.parquet(f"{small}/csv_lines.parquet").select("line").collect() if r.line.count('"') % 2 == 0]
+    df = spark.createDataFrame([(x,) for x in made_up + lines], "record string")
+    for r in df.select("record", csv.split_fields(F.col("record")).alias("fields")).collect():
+        assert r.fields == B.split_fields(r.record), r.record[:200]

@@ -93,6 +93,28 @@ def test_global_rank(spark):
         assert got[i] == want
 
 
+def test_global_rank_of_many_rows(spark):
+    """Enough rows that range boundaries are sampled, half of them ties."""
+    df = spark.range(0, 300_000, 1, 6).selectExpr("id", "if(id % 2 = 0, 0, pmod(hash(id), 200000)) v")
+    values = sorted((r.v for r in df.collect()), reverse=True)
+    want = {}
+    for place, v in enumerate(values):
+        want.setdefault(v, place + 1)
+    assert all(r.rank == want[r.v] for r in global_rank_desc(df, "v", 16).collect())
+
+
+def test_replacing_a_table_clears_its_history(spark, small):
+    from stagecraft.sources import csv
+    from stagecraft.warehouse import Warehouse
+
+    wh = Warehouse.open(spark)
+    retail.incremental_restart(spark, small, wh).count()
+    wh.replace("raw_sales", csv.table_ddl(csv.SALES_SPEC))
+    again = retail.incremental_restart(spark, small, wh).collect()
+    assert {r.action for r in again if r.target == "raw_sales"} == {"loaded"}
+    assert {r.action for r in again if r.target != "raw_sales"} == {"skipped"}
+
+
 def test_components(spark):
     random.seed(2)
     links = [(i, random.choice([None] + [f"k{j}" for j in range(40)])) for i in range(120) for _ in range(2)]
