@@ -22,6 +22,7 @@ from .words import blocks, coded, hashed, mixed, text_buffer
 
 MARK = "▁"  # how pieces write a space
 NONE = np.iinfo(np.int64).max
+AT_ONCE = 1 << 15  # distinct words whose agendas advance together
 
 
 def model_bytes(path: str | None = None) -> bytes:
@@ -145,7 +146,9 @@ class Pieces:
         raw, limits = text_buffer(distinct)
         words = both // len(own)
         keys = mixed(hashed(raw, limits[:-1], limits[1:])[words], own[both % len(own)])
-        pieces, sizes = self.cut(distinct.take(pa.array(words)), keys, dropout)
+        # Some words at a time: their agendas hold many numbers for each character.
+        parts = [self.cut(distinct.take(pa.array(words[k : k + AT_ONCE])), keys[k : k + AT_ONCE], dropout) for k in range(0, len(words), AT_ONCE)]
+        pieces, sizes = (np.concatenate(x) for x in zip(*parts))
         counts = sizes[slot]
         return pieces[_ranges((np.cumsum(sizes) - sizes)[slot], counts)], np.append(0, np.cumsum(counts))[np.searchsorted(starts, bounds)]
 
