@@ -22,7 +22,7 @@ from .words import blocks, coded, hashed, mixed, text_buffer
 
 MARK = "▁"  # how pieces write a space
 NONE = np.iinfo(np.int64).max
-AT_ONCE = 1 << 15  # distinct words whose agendas advance together
+AT_ONCE = 1 << 15  # distinct words whose agendas advance together, and pieces decoded together
 
 
 def model_bytes(path: str | None = None) -> bytes:
@@ -155,7 +155,8 @@ class Pieces:
     def decode(self, pieces: np.ndarray, at: np.ndarray) -> list[bytes]:
         """The texts that the pieces spell."""
         sizes = self.sizes[pieces]
-        data = self.raw[_ranges(self.first[pieces], sizes)].tobytes()
+        # Some pieces at a time: a position is eight times as large as its byte.
+        data = b"".join(self.raw[_ranges(self.first[pieces[k : k + AT_ONCE]], sizes[k : k + AT_ONCE])].tobytes() for k in range(0, len(pieces), AT_ONCE))
         ends = np.append(0, np.cumsum(sizes))[at].tolist()
         return [data[a + 1 : b] if b > a else b"" for a, b in zip(ends, ends[1:])]
 

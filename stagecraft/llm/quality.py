@@ -38,7 +38,8 @@ def measures(texts: pa.Array) -> np.ndarray:
     data, bounds = text_buffer(texts)
     starts, ends, at = word_spans(data, bounds, ~SPACES)
     size, words = np.diff(bounds), np.diff(at)
-    sums = lambda values, edges: np.diff(np.append(0, np.cumsum(values))[edges])
+    # Sums between neighbouring edges, without an array of 64-bit numbers for every byte.
+    sums = lambda values, edges: np.where(np.diff(edges) > 0, np.add.reduceat(np.append(values, values.dtype.type(0)), edges[:-1], dtype=np.int64), 0)
     hashes = hashed(data, starts, ends)
     doc = np.repeat(np.arange(len(size)), words)
     order = np.lexsort((hashes, doc))
@@ -82,7 +83,7 @@ def with_quality(docs: DataFrame, labels: DataFrame, host: str = "source", path:
     spark = docs.sparkSession
     shared_root(spark)
     found = "measures of the text"
-    measured = lambda rows: with_column(rows, text, found, "array<double>", lambda block: pa.array(list(measures(block.column(text))), pa.list_(pa.float64())))
+    measured = lambda rows: with_column(rows, text, found, "array<double>", lambda block: pa.array(list(measures(block.column(text))), pa.list_(pa.float64())), limit=1 << 20)
     site = [F.coalesce(F.col(c).cast("string"), F.lit("\0none")).alias(k) for c, k in ((host, "_host"), (path, "_path"))]
     own = measured(docs.select(F.col(id).alias("_id"), *site, F.col(text).alias(text))).drop(text).checkpoint()
 
@@ -120,12 +121,14 @@ def with_quality(docs: DataFrame, labels: DataFrame, host: str = "source", path:
     odds = log_odds(found)
     host_rate = (F.col("host_good") - F.col("_vote") + mean * host_weight) / (F.col("host_n") - 1 + host_weight)
     path_rate = (F.col("good") - F.col("_vote") + F.col("_host_rate") * path_weight) / (F.col("n") - 1 + path_weight)
-    packed = docs.select(F.struct(*(F.col(f"`{c}`") for c in docs.columns)).alias("_row"), *site, F.col(text).alias(text))
+    others = [F.col(f"`{c}`") for c in docs.columns if c.lower() != text.lower()]
+    packed = docs.select(F.struct(F.lit(0).alias("_"), *others).alias("_row"), *site, F.col(text).alias(text))
     out = measured(packed).withColumn("_odds", odds).withColumn("_vote", vote(F.col("_odds"))).join(near, ["_host", "_path"])
     out = out.withColumn("_host_rate", host_rate).withColumn("_path_rate", path_rate).withColumn("_evidence", F.col("_odds") - prior)
     bounded = F.greatest(F.lit(1e-6), F.least(F.lit(1 - 1e-6), F.col("_path_rate")))
     judged = F.struct(F.col("_evidence").alias("evidence"), F.col("_host_rate").alias("host_rate"), F.col("_path_rate").alias("path_rate"), vote(F.col("_evidence") + _logit(bounded)).alias("quality"))
-    return out.select(*(F.col("_row")[c].alias(c) for c in docs.columns if c.lower() != into.lower()), judged.alias(into))
+    kept = [F.col(text).alias(c) if c.lower() == text.lower() else F.col("_row")[c].alias(c) for c in docs.columns if c.lower() != into.lower()]
+    return out.select(*kept, judged.alias(into))
 
 
 def good_documents(docs: DataFrame, labels: DataFrame, threshold: float = 0.5, **columns: str) -> DataFrame:
