@@ -18,7 +18,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from .words import blocks, coded, hashed, mixed, text_buffer
+from .words import BLOCK_BYTES, blocks, coded, hashed, mixed, text_buffer
 
 MARK = "▁"  # how pieces write a space
 NONE = np.iinfo(np.int64).max
@@ -142,7 +142,11 @@ class Pieces:
         codes, distinct = coded(data, starts, ends)
         own, way = np.unique(seeds, return_inverse=True)
         doc = np.repeat(np.arange(len(full)), np.diff(np.searchsorted(starts, bounds)))
-        both, slot = np.unique(codes * len(own) + way[doc], return_inverse=True)
+        slot = codes * len(own) + way[doc]
+        used = np.zeros(len(distinct) * len(own), bool)
+        used[slot] = True
+        both, slot = np.flatnonzero(used), (np.cumsum(used) - 1)[slot]
+        del doc, codes, ends
         raw, limits = text_buffer(distinct)
         words = both // len(own)
         keys = mixed(hashed(raw, limits[:-1], limits[1:])[words], own[both % len(own)])
@@ -175,7 +179,7 @@ def encoded(docs: DataFrame, dropout: float = 0.1, seed: int = 0, ways: int = 4,
 
     def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         pieces = Pieces(source)
-        for block in blocks(batches, "text"):
+        for block in blocks(batches, "text", BLOCK_BYTES // 2):
             seeds = mixed(np.full(block.num_rows, seed, np.uint64), block.column("way").to_numpy().astype(np.uint64))
             ids, at = pieces.encode(block.column("text"), seeds, dropout)
             data, bounds = text_buffer(block.column("text"))

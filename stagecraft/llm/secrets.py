@@ -31,6 +31,7 @@ BUCKETS = 16  # for the path and for each neighbouring word
 #: Words this frequent, of all words, form the dictionary; so it has at most a million divided by this many.
 FREQUENT = 20e-6
 REDACTED = "<secret>"
+SCANNED = 1 << 20  # bytes of text for which numbers are kept at once
 
 SECRET, HARMLESS = 1, 0
 #: Findings that their form or the word before them settles, to label a corpus that has no labels yet.
@@ -54,7 +55,9 @@ class Corpus:
             for block in blocks(batches, "text"):
                 data, bounds = text_buffer(block.column("text"))
                 low = LOWER[data]
-                pairs += np.bincount(low[:-1].astype(np.int64) << 8 | low[1:], minlength=1 << 16)
+                for k in range(0, len(low) - 1, SCANNED):
+                    part = low[k : k + SCANNED + 1]
+                    pairs += np.bincount(part[:-1].astype(np.int64) << 8 | part[1:], minlength=1 << 16)
                 starts, ends, _ = word_spans(low, bounds, LETTERS)
                 codes, distinct = coded(low, starts, ends)
                 yield pa.RecordBatch.from_arrays([distinct.cast(pa.string()), pa.array(np.bincount(codes, minlength=len(distinct))), pa.nulls(len(distinct), pa.int32())], ["word", "n", "pair"])
@@ -157,7 +160,7 @@ def findings(docs: DataFrame, id: str = "doc_id", text: str = "text", path: str
     rows = docs.select(F.col(id).alias("id"), F.col(text).alias("text"), F.col(path).cast("string").alias("path"))
 
     def find(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for block in blocks(batches, "text"):
+        for block in blocks(batches, "text", SCANNED):
             found = list(zip(*candidates(block.column("text")))) or [()] * 7
             take = pa.array(found[0], pa.int64())
             values = [pa.array(x, t) for x, t in zip(found[1:], [pa.int64()] * 2 + [pa.string()] * 4)]
@@ -201,7 +204,7 @@ def with_secrets(docs: DataFrame, labelled: DataFrame | None = None, max_labels:
             out[row].append({"start": start, "stop": stop, "value": value, "probability": p, "secret": p >= 0.5})
         return pa.array(out, pa.list_(pa.struct([("start", pa.int64()), ("stop", pa.int64()), ("value", pa.string()), ("probability", pa.float64()), ("secret", pa.bool_())])))
 
-    return with_column(docs, text, into, "array<struct<start: bigint, stop: bigint, value: string, probability: double, secret: boolean>>", judge)
+    return with_column(docs, text, into, "array<struct<start: bigint, stop: bigint, value: string, probability: double, secret: boolean>>", judge, SCANNED)
 
 
 def redacted(docs: DataFrame, labelled: DataFrame | None = None, text: str = "text", **columns: str) -> DataFrame:
@@ -221,7 +224,7 @@ def redacted(docs: DataFrame, labelled: DataFrame | None = None, text: str = "te
             texts.append(value)
         return pa.array(texts, pa.string())
 
-    out = with_column(with_secrets(docs, labelled, text=text, into=found, **columns), text, text, "string", replace)
+    out = with_column(with_secrets(docs, labelled, text=text, into=found, **columns), text, text, "string", replace, SCANNED)
     return out.select(docs.columns)
 
 
