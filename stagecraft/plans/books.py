@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 
 from ..functions import xmltree as X
 from ..operators.diff import consecutive_pairs
-from ..operators.merge import latest_per_key
+from ..operators.merge import latest_per_key, merge_latest
 from ..operators.sketches import heavy_hitters
 from ..sources.stage import CATALOG, CATALOG_TARGET, Stage
 from ..sources.xml import parse_documents
@@ -181,14 +181,17 @@ def genre_price_stats(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def books_upsert(spark: SparkSession, data_dir: str, warehouse: Warehouse | None = None) -> DataFrame:
-    """Merge the accepted books of every catalog version into one row per book_id, latest winning."""
+    """Merge the accepted books of every catalog version into one row per book_id, latest winning.
+
+    The table keeps where each row came from, so merging a version again changes nothing.
+    """
     stage = Stage.open(spark, data_dir)
     wh = warehouse or Warehouse.open(spark)
     s = shredded(stage, current=False).where(F.col("reason").isNull())
-    latest = latest_per_key(s, "book_id", ["landed_at", "file_id", "child_index"], BOOK_COLUMNS[1:])
-    wh.replace("books_merged", BOOKS_DDL, {"primary_key": "book_id"})
-    wh.insert("books_merged", latest.select(*BOOK_COLUMNS))
-    return wh.table("books_merged")
+    order = ["landed_at", "file_id", "child_index"]
+    existing = wh.ensure("books_merged", f"{BOOKS_DDL}, landed_at TIMESTAMP_NTZ, file_id BIGINT, child_index INT")
+    merged = merge_latest(existing, s, "book_id", order, BOOK_COLUMNS[1:])
+    return wh.reload("books_merged", merged.select(*BOOK_COLUMNS, *order)).select(*BOOK_COLUMNS)
 
 
 def book_price_changes(spark: SparkSession, data_dir: str) -> DataFrame:

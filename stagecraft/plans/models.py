@@ -1,7 +1,7 @@
 """Learned jobs: product category prediction and a daily revenue forecast.
 
 Both train on Spark: the classifier with a Spark ML pipeline, the forecast
-with per-category least-squares fits computed from distributed sums.
+with per-category least-squares lines computed from distributed sums.
 """
 
 from __future__ import annotations
@@ -13,8 +13,8 @@ from pyspark.ml.feature import HashingTF, IDF, NGram, RegexTokenizer, StringInde
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from ..sources.stage import Stage
-from ..warehouse import Warehouse
+from ..sources.stage import RETAIL, Stage
+from ..warehouse import Warehouse, shared_root
 from . import records as R
 from .analytics import normalize_text
 from .dimensions import upsert
@@ -76,51 +76,55 @@ def category_classifier(spark: SparkSession, data_dir: str, warehouse: Warehouse
     out = final.transform(unlabeled.withColumn("label_text", F.lit(labels[0])))
     return (
         out.select("product_id", "prediction")
-        .join(F.broadcast(index), "prediction")
+        .join(index, "prediction")
         .join(spelled, "label_text")
         .select("product_id", F.col("spelling").alias("predicted"))
     )
 
 
-def revenue_forecast(spark: SparkSession, data_dir: str, fit_days: int = 91, horizon_days: int = 30) -> DataFrame:
-    """Forecast daily revenue per category for the month after the latest landing.
+def forecast(sold: DataFrame, horizon_days: int) -> DataFrame:
+    """Daily revenue per category for the days after the last one in `sold` (category, sale_date, revenue, sales).
 
-    Per category, a least-squares trend over the last ``fit_days`` days of
-    the sales summary (days without sales count as 0), times a day-of-week
-    factor; the fit comes from distributed sums, not from collected series.
+    A least-squares line through every day between the first and last sale of
+    any category; a day without sales counts as 0. Spellings of a category that
+    differ in case or surrounding spaces are one, under the most common of them;
+    sales without a category are a category of their own.
     """
-    stage = Stage.open(spark, data_dir)
-    as_of = stage.files.agg(F.to_date(F.max("landed_at")).alias("as_of"))
-    v = R.summary(stage).where(F.col("sale_date").isNotNull())
-    daily = v.groupBy("category", "sale_date").agg(F.coalesce(F.sum("total_amount"), F.lit(0)).cast("double").alias("y"))
-    cats = daily.select("category").distinct()
-    days = as_of.select(
-        F.explode(F.sequence(F.date_sub("as_of", fit_days - 1), F.col("as_of"))).alias("sale_date"), "as_of"
+    shared_root(sold.sparkSession)
+    day, revenue = F.unix_date("sale_date"), F.col("revenue").cast("double")
+    spelled = sold.groupBy(normalize_text(F.col("category")).alias("key"), F.trim("category").alias("spelling")).agg(
+        F.sum(revenue).alias("y"), F.sum(revenue * day).alias("xy"), F.sum("sales").alias("sales"),
+        F.min(day).alias("first"), F.max(day).alias("last"),
     )
-    grid = cats.crossJoin(F.broadcast(days))
-    series = grid.join(daily, ["category", "sale_date"], "left").select(
-        "category", "sale_date", "as_of",
-        F.datediff("sale_date", "as_of").cast("double").alias("x"),
-        F.coalesce("y", F.lit(0.0)).alias("y"),
-        F.dayofweek("sale_date").alias("dow"),
+    totals = spelled.groupBy("key").agg(
+        F.max_by("spelling", F.struct("sales", "spelling")).alias("category"),
+        F.sum("y").alias("y"), F.sum("xy").alias("xy"), F.min("first").alias("first"), F.max("last").alias("last"),
+    ).checkpoint()
+    span = totals.agg(F.min("first").alias("first"), F.max("last").alias("last"))
+    n = F.col("last") - F.col("first") + 1
+    middle = (F.col("first") + F.col("last")) / 2
+    # The days are consecutive, so the sum of their squared distances from the middle is known.
+    slope = F.when(n > 1, (F.col("xy") - middle * F.col("y")) / (n.cast("double") * (n * n - 1) / 12)).otherwise(0.0)
+    ahead = totals.drop("first", "last").crossJoin(F.broadcast(span)).select(
+        "category", (F.col("y") / n).alias("mean"), slope.alias("slope"), middle.alias("middle"),
+        F.explode(F.sequence(F.col("last") + 1, F.col("last") + horizon_days)).alias("day"),
     )
-    fit = series.groupBy("category").agg(
-        F.count(F.lit(1)).alias("n"), F.sum("x").alias("sx"), F.sum("y").alias("sy"),
-        F.sum(F.col("x") * F.col("y")).alias("sxy"), F.sum(F.col("x") * F.col("x")).alias("sxx"),
-        F.avg("y").alias("mean_y"), F.first("as_of").alias("as_of"),
+    line = F.col("mean") + F.col("slope") * (F.col("day") - F.col("middle"))
+    return ahead.select(
+        "category", F.date_from_unix_date("day").alias("forecast_date"),
+        F.greatest(F.lit(0.0), line).cast("decimal(38,2)").alias("revenue_forecast"),
     )
-    denom = F.col("n") * F.col("sxx") - F.col("sx") * F.col("sx")
-    fit = fit.withColumn("b", F.when(denom != 0, (F.col("n") * F.col("sxy") - F.col("sx") * F.col("sy")) / denom).otherwise(0.0))
-    fit = fit.withColumn("a", (F.col("sy") - F.col("b") * F.col("sx")) / F.col("n"))
-    dow = series.groupBy("category", "dow").agg(F.avg("y").alias("dow_mean"))
-    ahead = fit.select(
-        "category", "a", "b", "mean_y",
-        F.explode(F.sequence(F.date_add("as_of", 1), F.date_add("as_of", horizon_days))).alias("forecast_date"),
-        "as_of",
-    ).withColumn("dow", F.dayofweek("forecast_date"))
-    out = ahead.join(dow, ["category", "dow"], "left")
-    factor = F.when(F.col("mean_y") > 0, F.coalesce(F.col("dow_mean"), F.col("mean_y")) / F.col("mean_y")).otherwise(1.0)
-    trend = F.greatest(F.lit(0.0), F.col("a") + F.col("b") * F.datediff("forecast_date", "as_of"))
-    return out.select(
-        "category", "forecast_date", (trend * factor).cast("decimal(38,2)").alias("revenue_forecast")
+
+
+def revenue_forecast(spark: SparkSession, data_dir: str, horizon_days: int = 30) -> DataFrame:
+    """Forecast daily revenue per category for the month after the last sale, from the whole sales history.
+
+    Sales dated after the latest landing cannot have happened yet and are left out.
+    """
+    stage = Stage.open(spark, data_dir)
+    landed = stage.versions(RETAIL).agg(F.to_date(F.max("landed_at"))).first()[0]
+    happened = R.summary(stage).where(F.col("sale_date") <= F.lit(landed).cast("date"))
+    sold = happened.groupBy("category", "sale_date").agg(
+        F.coalesce(F.sum("total_amount"), F.lit(0)).alias("revenue"), F.count(F.lit(1)).alias("sales")
     )
+    return forecast(sold, horizon_days)

@@ -174,22 +174,6 @@ def _storage_type(dt: T.DataType) -> T.DataType:
     return dt
 
 
-def split_by_constraints(
-    df: DataFrame, not_null: list[str], max_length: dict[str, int]
-) -> tuple[DataFrame, DataFrame]:
-    """Rows meeting NOT NULL and length limits, and the rest with a ``reason``."""
-    reason = None
-    for c in not_null:
-        cond = F.col(c).isNull()
-        reason = F.when(cond, F.lit(f"{c} is null")) if reason is None else reason.when(cond, F.lit(f"{c} is null"))
-    for c, n in max_length.items():
-        cond = F.length(F.col(c)) > n
-        msg = F.lit(f"{c} longer than {n}")
-        reason = F.when(cond, msg) if reason is None else reason.when(cond, msg)
-    marked = df.withColumn("reason", reason)
-    return marked.where(F.col("reason").isNull()).drop("reason"), marked.where(F.col("reason").isNotNull())
-
-
 def duplicate_keys(df: DataFrame, key: str) -> DataFrame:
     """Keys held by two or more rows, with their number of copies."""
     return df.groupBy(key).agg(F.count(F.lit(1)).alias("copies")).where(F.col("copies") > 1)
