@@ -16,6 +16,16 @@ def test_held_out_accuracy(spark, data_root):
     assert sum((r[0] >= 0.5) == (r.label == 1) for r in rows) > 0.98 * len(rows)
 
 
+def test_held_out_toxic_documents_are_dropped(spark, data_root):
+    folder = os.path.join(data_root, "sf0.1")
+    docs, labels = (spark.read.parquet(f"{folder}/{t}.parquet") for t in ("documents", "labels"))
+    held = F.pmod(F.xxhash64("doc_id"), F.lit(4)) == 0
+    kept = good_documents(docs, labels.where(~held)).select("doc_id", F.lit(1).alias("kept"))
+    rows = labels.where(held & (F.col("quality") == 1)).join(kept, "doc_id", "left").groupBy("toxic").agg(F.count("kept"), F.count("*")).collect()
+    share = {r.toxic: r[1] / r[2] for r in rows}
+    assert share[1] < 0.25 and share[0] > 0.97
+
+
 @pytest.fixture(scope="module")
 def site_docs(make):
     rng = random.Random(3)
