@@ -2,10 +2,16 @@
 
 BPE keeps an agenda of candidate merges of neighbouring pieces and takes the
 best until none is left. Here each candidate is skipped with a given
-probability, by a hash keyed with the seed, so a word is cut in several ways
-over a corpus, and a run can be repeated exactly. No merge joins two words, so
-each distinct word of a block is cut once for each way; the agendas of all of
-them advance together, one merge each at a time.
+probability, by a hash keyed with the seed, the document and the word's place in
+it, so every occurrence of a word is cut on its own, and a run can be repeated
+exactly. No merge joins two words, so occurrences of a word with the same skips
+are cut once in a block; the agendas of all words advance together, one merge
+each at a time.
+
+A word of n characters has n - 1 inner boundaries. Each is the middle of one
+candidate from the start, and once a merge removes it, the new piece makes up to
+two more, with its left and its right neighbour. So three numbers for each
+boundary name all candidates that a word can ever have.
 """
 
 from __future__ import annotations
@@ -22,7 +28,8 @@ from .words import BLOCK_BYTES, blocks, coded, hashed, mixed, text_buffer
 
 MARK = "▁"  # how pieces write a space
 NONE = np.iinfo(np.int64).max
-AT_ONCE = 1 << 15  # distinct words whose agendas advance together, and pieces decoded together
+SHORT = 22  # characters of the longest words whose skips fit the bits of one number
+AT_ONCE = 1 << 15  # words whose agendas advance together, and pieces decoded together
 
 
 def model_bytes(path: str | None = None) -> bytes:
@@ -36,6 +43,25 @@ def _ranges(first: np.ndarray, size: np.ndarray) -> np.ndarray:
     return np.repeat(first - (np.cumsum(size) - size), size) + np.arange(int(size.sum()))
 
 
+def _skipped(keys: np.ndarray, candidate: np.ndarray | int, skip: int) -> np.ndarray:
+    """Whether the candidates of that number are skipped, in `skip` of 2 ** 32 cases."""
+    # Mixed twice: after one step, the draws of a key would lie at fixed distances.
+    return mixed(mixed(keys, np.uint64(candidate)), np.uint64(0)) >> np.uint64(32) < skip
+
+
+def skips(keys: np.ndarray, sizes: np.ndarray, dropout: float) -> np.ndarray:
+    """For each word of up to SHORT characters a number whose bits are its skipped candidates; longer words keep their key."""
+    skip = round(dropout * (1 << 32))
+    out = np.where(sizes > SHORT, keys if skip else np.uint64(0), np.uint64(0))
+    if skip:
+        rest = np.flatnonzero((sizes > 1) & (sizes <= SHORT))
+        for k in range(3 * (SHORT - 1)):
+            if k % 3 == 0:
+                rest = rest[sizes[rest] > k // 3 + 1]
+            out[rest] |= _skipped(keys[rest], k, skip).astype(np.uint64) << np.uint64(k)
+    return out
+
+
 class Pieces:
     """The vocabulary of a BPE model with byte fallback, as tables."""
 
@@ -65,18 +91,21 @@ class Pieces:
         self.sizes = np.array([len(x) for x in raw])
         self.raw, self.first = np.frombuffer(b"".join(raw), np.uint8), np.cumsum(self.sizes) - self.sizes
 
-    def _candidates(self, left: np.ndarray, right: np.ndarray, key: np.ndarray, place: np.ndarray, skip: int) -> tuple[np.ndarray, np.ndarray]:
+    def _candidates(self, left: np.ndarray, right: np.ndarray, key: np.ndarray, long: np.ndarray, candidate: np.ndarray, skip: int) -> tuple[np.ndarray, np.ndarray]:
         """Agenda order and result of merging pairs; NONE for those that don't merge or are skipped."""
         pair = left << 32 | right
         slot = np.minimum(np.searchsorted(self.pairs, pair), len(self.pairs) - 1)
         good = (left >= 0) & (right >= 0) & (self.pairs[slot] == pair)
         piece = self.merged[slot]
         if skip:
-            good &= mixed(key, (place << 32 | piece).astype(np.uint64)) >> np.uint64(32) >= skip
+            candidate = candidate.astype(np.uint64)
+            good &= (key >> (candidate & np.uint64(63)) & np.uint64(1) == 0) | long
+            if long.any():
+                good[long] &= ~_skipped(key[long], candidate[long], skip)
         return np.where(good, self.order[piece], NONE), piece
 
     def cut(self, words: pa.Array, keys: np.ndarray, dropout: float) -> tuple[np.ndarray, np.ndarray]:
-        """The pieces of all words in a row, and how many each has. `keys` seed the skips of each word."""
+        """The pieces of all words in a row, and how many each has. `keys` are their `skips`."""
         text = b"".join(words.to_pylist()).decode()
         chars = np.frombuffer(text.encode("utf-32-le"), "<u4").astype(np.int64)
         data, bounds = text_buffer(words)
@@ -87,7 +116,8 @@ class Pieces:
         piece = np.where(piece < 0, -1 - chars, piece)
         skip = round(dropout * (1 << 32))
         last = np.append(word[1:] != word[:-1], True)
-        rank, result = self._candidates(piece, np.append(piece[1:], -1), keys[word], place, skip)
+        long = sizes > SHORT
+        rank, result = self._candidates(piece, np.append(piece[1:], -1), keys[word], long[word], 3 * place, skip)
         rank[last] = NONE
         done: list[tuple[np.ndarray, np.ndarray]] = []
         while len(word):
@@ -106,11 +136,12 @@ class Pieces:
             piece[at] = result[at]
             stay = np.ones(len(word), bool)
             stay[at + 1] = False
+            removed = 3 * (place[at + 1] - 1)  # the first number of the boundary
             at -= np.arange(len(at))  # one piece is gone for each merge before
             word, place, piece, rank, result = (x[stay] for x in (word, place, piece, rank, result))
-            fresh = np.unique(np.concatenate([at, at[at > 0] - 1]))
+            fresh, candidate = np.concatenate([at, at[at > 0] - 1]), np.concatenate([removed + 1, removed[at > 0] + 2])
             following = np.minimum(fresh + 1, len(word) - 1)
-            rank[fresh], result[fresh] = self._candidates(piece[fresh], piece[following], keys[word[fresh]], place[fresh], skip)
+            rank[fresh], result[fresh] = self._candidates(piece[fresh], piece[following], keys[word[fresh]], long[word[fresh]], candidate, skip)
             rank[fresh[(following == fresh) | (word[following] != word[fresh])]] = NONE
         word, piece = (np.concatenate(x) for x in zip(*done))
         order = np.argsort(word, kind="stable")
@@ -128,7 +159,7 @@ class Pieces:
         return piece, np.bincount(word, minlength=n)
 
     def encode(self, texts: pa.Array, seeds: np.ndarray, dropout: float) -> tuple[np.ndarray, np.ndarray]:
-        """The pieces of all texts in a row, and where each text's start and end. Words of texts with equal seeds are cut alike."""
+        """The pieces of all texts in a row, and where each text's start and end. `seeds` key the skips of each text."""
         data, bounds = text_buffer(texts)
         full = np.diff(bounds) > 0
         data = np.insert(data, bounds[:-1][full], 0x20)  # SentencePiece puts a space before each text
@@ -140,21 +171,22 @@ class Pieces:
         starts = np.flatnonzero(new)
         ends = np.append(starts[1:], len(data))
         codes, distinct = coded(data, starts, ends)
-        own, way = np.unique(seeds, return_inverse=True)
-        doc = np.repeat(np.arange(len(full)), np.diff(np.searchsorted(starts, bounds)))
-        slot = codes * len(own) + way[doc]
-        used = np.zeros(len(distinct) * len(own), bool)
-        used[slot] = True
-        both, slot = np.flatnonzero(used), (np.cumsum(used) - 1)[slot]
-        del doc, codes, ends
+        at = np.searchsorted(starts, bounds)
+        counts = np.diff(at)
+        keys = mixed(np.repeat(seeds, counts), _ranges(np.zeros(len(counts), np.int64), counts).astype(np.uint64))
         raw, limits = text_buffer(distinct)
-        words = both // len(own)
-        keys = mixed(hashed(raw, limits[:-1], limits[1:])[words], own[both % len(own)])
+        sizes = np.add.reduceat((raw & 0xC0) != 0x80, limits[:-1], dtype=np.int64)
+        both = np.stack([codes.astype(np.uint64), skips(keys, sizes[codes], dropout)], axis=1)
+        found = pa.Array.from_buffers(pa.binary(16), len(both), [None, pa.py_buffer(both)]).dictionary_encode()
+        slot = found.indices.to_numpy()
+        words, keys = np.frombuffer(found.dictionary.buffers()[1], np.uint64, 2 * len(found.dictionary)).reshape(-1, 2).T
+        words = words.astype(np.int64)
+        del codes, ends, both
         # Some words at a time: their agendas hold many numbers for each character.
         parts = [self.cut(distinct.take(pa.array(words[k : k + AT_ONCE])), keys[k : k + AT_ONCE], dropout) for k in range(0, len(words), AT_ONCE)]
         pieces, sizes = (np.concatenate(x) for x in zip(*parts))
         counts = sizes[slot]
-        return pieces[_ranges((np.cumsum(sizes) - sizes)[slot], counts)], np.append(0, np.cumsum(counts))[np.searchsorted(starts, bounds)]
+        return pieces[_ranges((np.cumsum(sizes) - sizes)[slot], counts)], np.append(0, np.cumsum(counts))[at]
 
     def decode(self, pieces: np.ndarray, at: np.ndarray) -> list[bytes]:
         """The texts that the pieces spell."""
@@ -165,23 +197,22 @@ class Pieces:
         return [data[a + 1 : b] if b > a else b"" for a, b in zip(ends, ends[1:])]
 
 
-def encoded(docs: DataFrame, dropout: float = 0.1, seed: int = 0, ways: int = 4, model: str | None = None, id: str = "doc_id", text: str = "text") -> DataFrame:
+def encoded(docs: DataFrame, dropout: float = 0.1, seed: int = 0, model: str | None = None, id: str = "doc_id", text: str = "text") -> DataFrame:
     """Per document: its id, pieces (ids of the model) and lossless, whether they decode to the text.
 
-    Each document takes one of `ways` ways to cut words, by a hash of the seed,
-    its id and text. With no dropout the pieces are SentencePiece's own, but for
+    Each candidate merge of each word is skipped with the chance `dropout`, by a
+    hash of the seed, the document's id and text, and the word's place. With no dropout the pieces are SentencePiece's own, but for
     the character U+2581, which goes to byte pieces so that it decodes to
     itself. Null and empty texts have no pieces; null decodes to an empty text.
     """
     source = model_bytes(model)
-    rows = docs.select(F.col(id).alias("id"), F.col(text).alias("text"), F.pmod(F.xxhash64(F.lit(seed), id, text), F.lit(ways)).alias("way"))
+    rows = docs.select(F.col(id).alias("id"), F.col(text).alias("text"), F.xxhash64(F.lit(seed), id, text).alias("key"))
     kind = dict(rows.dtypes)["id"]
 
     def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         pieces = Pieces(source)
         for block in blocks(batches, "text", BLOCK_BYTES // 2):
-            seeds = mixed(np.full(block.num_rows, seed, np.uint64), block.column("way").to_numpy().astype(np.uint64))
-            ids, at = pieces.encode(block.column("text"), seeds, dropout)
+            ids, at = pieces.encode(block.column("text"), block.column("key").to_numpy().view(np.uint64), dropout)
             data, bounds = text_buffer(block.column("text"))
             raw = data.tobytes()
             same = [raw[a:b] == got for a, b, got in zip(bounds.tolist(), bounds[1:].tolist(), pieces.decode(ids, at))]
