@@ -1,7 +1,8 @@
 """Secrets in documents: candidates by form, false positives removed by a random forest.
 
 Every long run of key-like characters that has a digit or changes case is a
-candidate. Most are card numbers, identifiers or odd words. A random forest,
+candidate, and so is whatever is assigned to a name such as password, whole and
+at any length. Most are card numbers, identifiers or odd words. A random forest,
 trained on labelled findings, tells them apart by length, the transitions
 between characters, how much of the candidate is made of dictionary words, the
 path it was found at and the words around it. Dictionary and transitions are
@@ -37,7 +38,10 @@ SECRET, HARMLESS = 1, 0
 #: Findings that their form or the word before them settles, to label a corpus that has no labels yet.
 ISSUED = re.compile(r"(AKIA|ASIA)[A-Z0-9]{16}|gh[pousr]_[A-Za-z0-9]{36}|xox[abprs]-[A-Za-z0-9-]{20,}")
 PLAIN = r"^([0-9-]+|(?:[A-Z]?[a-z]{2,}+[-/_]?)++[0-9]{0,4})$"  # numbers, and names made of words
-NAMED = re.compile(r"(password|passwd|secret|token|api_?key|access_?key)$")
+NAMES = r"(?:password|passwd|secret|token|api_?key|access_?key)"
+NAMED = re.compile(f"{NAMES}$")
+#: What is assigned to such a name: all between quotes, or all up to the next space.
+ASSIGNED = re.compile((NAMES + r"""["']?[ \t]*[=:]+[ \t]*(?:"([^"\n]+)"|'([^'\n]+)'|["']?(\S*[^\s"',;]))""").encode(), re.IGNORECASE)
 
 
 class Corpus:
@@ -92,8 +96,13 @@ def candidates(texts: pa.Array) -> Iterator[tuple[int, int, int, bytes, str, str
     odd = (digits[ends] > digits[starts]) | (turns[ends] > turns[np.minimum(starts + 1, len(data))])
     chosen = np.flatnonzero((ends - starts >= SHORTEST) & odd)
     raw = data.tobytes()
-    rows = np.searchsorted(at, chosen, side="right") - 1
-    for row, a, b in zip(rows.tolist(), starts[chosen].tolist(), ends[chosen].tolist()):
+    limits = bounds.tolist()
+    named = np.array([(row, *found.span(found.lastindex)) for row, (a, b) in enumerate(zip(limits, limits[1:])) for found in ASSIGNED.finditer(raw, a, b)], np.int64).reshape(-1, 3)
+    # A run inside an assigned value is no candidate of its own.
+    following = np.searchsorted(named[:, 2], starts[chosen], side="right")
+    chosen = chosen[np.append(named[:, 1], len(data))[following] >= ends[chosen]]
+    spans = np.concatenate([named, np.stack([np.searchsorted(at, chosen, side="right") - 1, starts[chosen], ends[chosen]], axis=1)])
+    for row, a, b in spans[np.argsort(spans[:, 1])].tolist():
         low, high = int(bounds[row]), int(bounds[row + 1])
         before = raw[max(low, a - 60) : a].decode(errors="ignore").lower().rstrip("\"'=: \t(").split()
         after = raw[b : min(high, b + 60)].decode(errors="ignore").lower().lstrip("\"' \t)").split()
@@ -111,8 +120,8 @@ def features(corpus: Corpus, value: str, before: str, after: str, joint: str, pa
     low = LOWER[raw].astype(np.int64)
     kinds = np.searchsorted([48, 58, 65, 91, 97, 123], raw, side="right")
     return [
-        float(len(raw)), float(np.mean(kinds == 1)), float(np.mean(kinds == 3)), float(np.mean(kinds[1:] != kinds[:-1])),
-        float(corpus.surprise[low[:-1], low[1:]].mean()), len(set(value)) / len(value), corpus.coverage(value),
+        float(len(raw)), float(np.mean(kinds == 1)), float(np.mean(kinds == 3)), float(np.mean(kinds[1:] != kinds[:-1])) if len(raw) > 1 else 0.0,
+        float(corpus.surprise[low[:-1], low[1:]].mean()) if len(raw) > 1 else 0.0, len(set(value)) / len(value), corpus.coverage(value),
         float(bool(NAMED.search(before))), float(joint in "=:\"'" and joint != ""), *_bucket(path), *_bucket(before), *_bucket(after),
     ]
 
@@ -172,8 +181,9 @@ def findings(docs: DataFrame, id: str = "doc_id", text: str = "text", path: str
 
 def labelled_by_form(found: DataFrame) -> DataFrame:
     """Findings with `secret`, 1 or 0, where their form or the word before settles it: issued keys and named values against plain numbers and words."""
-    named = F.lower("before").rlike(NAMED.pattern) & F.col("joint").isin("=", ":", '"', "'")
-    secret = F.when(F.col("value").rlike(f"^({ISSUED.pattern})$") | named, SECRET).when(F.col("value").rlike(PLAIN), HARMLESS)
+    after_name = F.lower("before").rlike(NAMED.pattern)
+    named = after_name & F.col("joint").isin("=", ":", '"', "'")
+    secret = F.when(F.col("value").rlike(f"^({ISSUED.pattern})$") | named, SECRET).when(~after_name & F.col("value").rlike(PLAIN), HARMLESS)
     return found.withColumn("secret", secret).where("secret is not null")
 
 

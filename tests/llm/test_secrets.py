@@ -41,3 +41,13 @@ def test_redaction_without_labels(make):
     assert len(got) == len(rows) and len(wrong) <= 4
     assert redacted(docs.limit(0)).count() == 0
     assert {r.secret for r in labelled_by_form(findings(docs)).collect()} == {0, 1}
+
+
+def test_assigned_values_are_taken_whole(make):
+    """Short, all-letter and punctuated passwords, all made up for the test."""
+    rows, _ = corpus(4)
+    texts = ["set password=hunter2 now", 'with password="Tr0ub4dor&3" it', "so passwd='two words!' é", "my Password=sunshine, then", '{"api_key": "a.b#c@d"}', "token=x"]
+    wanted = ["hunter2", "Tr0ub4dor&3", "two words!", "sunshine", "a.b#c@d", "x"]
+    docs = make(rows + [(1000 + i, text, "src1") for i, text in enumerate(texts)], "doc_id long, text string, source string")
+    got = {r.doc_id: r.text for r in redacted(docs).where("doc_id >= 1000").collect()}
+    assert got == {1000 + i: text.replace(value, REDACTED) if value != "x" else f"token={REDACTED}" for i, (text, value) in enumerate(zip(texts, wanted))}
