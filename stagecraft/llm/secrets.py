@@ -191,17 +191,21 @@ def with_secrets(docs: DataFrame, labelled: DataFrame | None = None, max_labels:
     """`docs` with an array column of all candidates: start and stop in bytes of the text, value, probability and secret, whether it is one.
 
     `labelled` holds findings with a column `secret`, 1 or 0; by default those
-    of `docs` that `labelled_by_form` settles. At most about `max_labels` of
-    them, chosen by a hash, train the forest. Null and empty texts have no
+    of `docs` that `labelled_by_form` settles. At most about `max_labels`
+    distinct ones, half of them secrets, chosen by a hash, train the forest. Null and empty texts have no
     candidates; null paths are a path of their own. With labels of one kind
     only, every candidate gets that kind; without any, none is a secret.
     """
     shared_root(docs.sparkSession)
     corpus = Corpus.counted(docs, text)
-    known = (labelled if labelled is not None else labelled_by_form(findings(docs, id, text, path))).where("secret is not null").checkpoint()
-    share = min(1.0, max_labels / max(known.count(), 1))
-    sample = known.where(F.pmod(F.xxhash64("value", "before", "after", "start"), F.lit(1 << 20)) < int(share * (1 << 20)))
-    rows = sample.select("value", "before", "after", "joint", "path", "secret").orderBy("value", "before", "after", "path").limit(2 * max_labels).collect()
+    finding = ["value", "before", "after", "joint", "path", "secret"]
+    # Copies count once, and each label has its own share, so that neither copies nor a frequent label push others out.
+    known = (labelled if labelled is not None else labelled_by_form(findings(docs, id, text, path))).where("secret is not null").select(finding).distinct().checkpoint()
+    sizes = {r.secret: r["count"] for r in known.groupBy("secret").count().collect()}
+    order, rows = F.xxhash64(*finding), []
+    for secret, size in sorted(sizes.items()):
+        share = min(1.0, max_labels / len(sizes) / size)
+        rows += known.where((F.col("secret") == secret) & (F.pmod(order, F.lit(1 << 20)) < int(share * (1 << 20)))).orderBy(order, *finding).limit(max_labels).collect()
     forest = None
     if rows:
         forest = Forest(np.array([features(corpus, r.value, r.before, r.after, r.joint, r.path) for r in rows]), np.array([float(r.secret) for r in rows]))

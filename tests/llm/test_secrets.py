@@ -51,3 +51,11 @@ def test_assigned_values_are_taken_whole(make):
     docs = make(rows + [(1000 + i, text, "src1") for i, text in enumerate(texts)], "doc_id long, text string, source string")
     got = {r.doc_id: r.text for r in redacted(docs).where("doc_id >= 1000").collect()}
     assert got == {1000 + i: text.replace(value, REDACTED) if value != "x" else f"token={REDACTED}" for i, (text, value) in enumerate(zip(texts, wanted))}
+
+
+def test_copies_of_a_finding_do_not_push_others_out(make):
+    rows, truth = corpus(5)
+    card = "4" * 16  # made up for the test
+    copies = [(1000 + i, f"paid by {card} today", "src1") for i in range(40000)]
+    out = with_secrets(make(rows + copies, "doc_id long, text string, source string"), max_labels=60).where("doc_id < 1000").collect()
+    assert sum([s.value for s in r.secrets if s.secret] == truth[r.doc_id] for r in out) > 0.9 * len(truth)
