@@ -8,7 +8,10 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import types as T
 
-from .words import BLOCK_BYTES, blocks
+from .words import blocks
+
+#: Bytes of text that are worked on at once; the arrays made from them take many times as much.
+BLOCK_BYTES = 1 << 20
 
 
 def with_column(docs: DataFrame, text: str, into: str, kind: str, compute: Callable[[pa.RecordBatch], pa.Array], limit: int = BLOCK_BYTES) -> DataFrame:

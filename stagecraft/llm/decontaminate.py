@@ -65,20 +65,30 @@ class SuffixArray:
     def __init__(self, codes: np.ndarray, doc_ends: np.ndarray, shortest: int, deepest: int):
         breaks = np.union1d(np.flatnonzero(codes == 0), doc_ends)
         at = np.flatnonzero(codes)
-        reach = breaks[np.searchsorted(breaks, at, side="right")] - at
-        keep = reach >= shortest
-        self.codes, self.at, self.reach = np.append(codes, 0), at[keep], reach[keep]
-        tied, group, depth = np.arange(len(self.at)), np.zeros(len(self.at), np.int64), 0
-        while len(tied) and depth < deepest:
-            key = self.word(tied, depth) << 32 | self.word(tied, depth + 1)
-            order = np.lexsort((key, group))
-            place = np.sort(tied)  # the slots that these suffixes hold together
-            key, group = key[order], group[order]
-            self.at[place], self.reach[place] = self.at[tied[order]], self.reach[tied[order]]
-            new = np.append(True, (key[1:] != key[:-1]) | (group[1:] != group[:-1]))
-            rank = np.cumsum(new)
-            more = np.bincount(rank)[rank] > 1
-            tied, group, depth = place[more], rank[more], depth + 2
+        run = np.searchsorted(breaks, at, side="right")
+        reach = breaks[run] - at
+        new = np.append(True, run[1:] != run[:-1]) if len(run) else np.zeros(0, bool)
+        keep = reach[new][np.cumsum(new) - 1] >= shortest  # runs stay whole: a later suffix of the same run is a few places on
+        at, reach = at[keep], reach[keep]
+        # Order by one word, then by twice as many each time; a rank is the first place that equal suffixes share.
+        rank = np.zeros(len(at), np.int64)
+        tied, second, depth = np.arange(len(at)), codes[at], 1
+        while len(tied):
+            order = np.lexsort((second, rank[tied]))
+            tied, second, group = tied[order], second[order], rank[tied[order]]
+            head = np.append(True, group[1:] != group[:-1])
+            new = head | np.append(True, second[1:] != second[:-1])
+            place, part = np.arange(len(tied)), np.cumsum(new) - 1
+            rank[tied] = group + place[new][part] - place[head][np.cumsum(head) - 1]
+            tied = tied[np.bincount(part)[part] > 1]
+            if depth >= deepest:
+                break
+            goes_on = reach[tied] > depth
+            second = np.where(goes_on, rank[np.where(goes_on, tied + depth, 0)] + 1, 0)
+            depth *= 2
+        order = np.argsort(rank, kind="stable")
+        order = order[reach[order] >= shortest]
+        self.codes, self.at, self.reach = np.append(codes, 0), at[order], reach[order]
 
     def word(self, suffix: np.ndarray, depth: int) -> np.ndarray:
         """The code of a suffix's word at a depth; 0 after its end."""
@@ -96,24 +106,31 @@ class SuffixArray:
             high[open_] = np.where(right, high[open_], middle)
         return low
 
-    def search(self, tests: Suffixes) -> tuple[np.ndarray, ...]:
-        """For test suffixes whose window occurs: suffix, its range at the window's length, its longest match and that range."""
+    def search(self, tests: Suffixes) -> np.ndarray:
+        """Test suffixes whose window occurs, in rows: suffix, its range at the window's length, its longest match and that range."""
         live = np.flatnonzero(tests.length >= tests.need)
         low, high = np.zeros(len(live), np.int64), np.full(len(live), len(self.at))
-        found: dict[int, tuple[int, int, int, int, int]] = {}
+        window = np.full((2, len(live)), -1)
+        found = [np.zeros((6, 0), np.int64)]
         for depth in range(tests.deepest):
-            code = tests.codes[tests.first[live] + depth]
-            low, high = self.narrowed(low, high, code, depth, False), self.narrowed(low, high, code, depth, True)
-            some = low < high
-            live, low, high = live[some], low[some], high[some]
-            for suffix, a, b in zip(*(x[depth + 1 >= tests.need[live]].tolist() for x in (live, low, high)), strict=True):
-                found[suffix] = (*found.get(suffix, (a, b))[:2], depth + 1, a, b)
-            more = tests.length[live] > depth + 1
-            live, low, high = live[more], low[more], high[more]
             if not len(live):
                 break
-        table = np.array([(k, *v) for k, v in found.items()], np.int64).reshape(-1, 6)
-        return tuple(table.T)
+            code = tests.codes[tests.first[live] + depth]
+            after_low, after_high = self.narrowed(low, high, code, depth, False), self.narrowed(low, high, code, depth, True)
+            over = (after_low >= after_high) | (tests.length[live] <= depth)
+            done = over & (window[0] >= 0)
+            found.append(np.stack([live[done], *window[:, done], np.full(int(done.sum()), depth), low[done], high[done]]))
+            live, low, high, window = live[~over], after_low[~over], after_high[~over], window[:, ~over]
+            reached = depth + 1 == tests.need[live]
+            window[:, reached] = low[reached], high[reached]
+        found.append(np.stack([live, *window, tests.length[live], low, high]))
+        return np.concatenate(found, axis=1)
+
+
+def _distinct(*columns: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The first row of each group of equal rows, and the group of every row."""
+    _, first, group = np.unique(np.stack(columns), axis=1, return_index=True, return_inverse=True)
+    return first, group.reshape(-1)
 
 
 def _report(block: pa.RecordBatch, text: str, into: str, tests: Suffixes) -> pa.Array:
@@ -125,6 +142,8 @@ def _report(block: pa.RecordBatch, text: str, into: str, tests: Suffixes) -> pa.
     codes = np.where(tests.vocabulary[slot] == hashes, slot + 1, 0) if len(tests.vocabulary) else np.zeros(len(hashes), np.int64)
     array = SuffixArray(codes, at[1:], tests.shortest, tests.deepest)
     suffix, first, stop, length, long_first, long_stop = array.search(tests)
+    order = np.argsort(suffix)
+    suffix, first, stop, length, long_first, long_stop = (x[order] for x in (suffix, first, stop, length, long_first, long_stop))
 
     cover = np.zeros(len(codes) + 1, np.int64)
     items: dict[int, set[str]] = {}
@@ -135,15 +154,25 @@ def _report(block: pa.RecordBatch, text: str, into: str, tests: Suffixes) -> pa.
                 np.add.at(cover, at[doc] + np.array(old["spans"][::2]), 1)
                 np.add.at(cover, at[doc] + np.array(old["spans"][1::2]), -1)
                 items[doc], longest[doc] = set(old["items"]), (old["longest"], old["longest_item"], old["longest_at"])
-    slots, owner = _expanded(first, stop)
+    # Items that share a passage share its range, so each range is followed once.
+    one, shared = _distinct(first, stop, tests.need[suffix])
+    slots, owner = _expanded(first[one], stop[one])
     where = array.at[slots]
     np.add.at(cover, where, 1)
-    np.add.at(cover, where + tests.need[suffix[owner]], -1)
-    docs = np.searchsorted(at, where, side="right") - 1
-    for doc, item in np.unique(np.stack([docs, tests.item[suffix[owner]]], 1), axis=0).tolist():
-        items.setdefault(doc, set()).add(tests.ids[item])
-    slots, owner = _expanded(long_first, long_stop)
-    where = array.at[slots]
+    np.add.at(cover, where + tests.need[suffix[one[owner]]], -1)
+    pairs = np.unique(np.stack([np.searchsorted(at, where, side="right") - 1, owner]), axis=1)
+    members = np.unique(np.stack([shared, tests.item[suffix]]), axis=1)
+    limits = np.searchsorted(members[0], np.arange(len(one) + 1))
+    names = [[tests.ids[item] for item in members[1, a:b]] for a, b in zip(limits, limits[1:])]
+    for doc, range_ in pairs.T.tolist():
+        items.setdefault(doc, set()).update(names[range_])
+    # Ranges of longer matches lie within those of shorter ones, so the longest at each place is written last.
+    one, _ = _distinct(length, long_first, long_stop)
+    owner = np.full(len(array.at), -1)
+    for k in one[np.argsort(length[one], kind="stable")].tolist():
+        owner[long_first[k] : long_stop[k]] = k
+    slots = np.flatnonzero(owner >= 0)
+    where, owner = array.at[slots], owner[slots]
     docs = np.searchsorted(at, where, side="right") - 1
     best = np.lexsort((where, -length[owner], docs))
     best = best[np.append(True, docs[best][1:] != docs[best][:-1])] if len(best) else best

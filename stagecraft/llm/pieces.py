@@ -24,9 +24,10 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from .words import BLOCK_BYTES, blocks, coded, hashed, mixed, text_buffer
+from .words import blocks, coded, hashed, mixed, text_buffer
 
 MARK = "▁"  # how pieces write a space
+BLOCK_BYTES = 1 << 20  # of text that are cut at once
 NONE = np.iinfo(np.int64).max
 SHORT = 22  # characters of the longest words whose skips fit the bits of one number
 AT_ONCE = 1 << 15  # words whose agendas advance together, and pieces decoded together
@@ -211,7 +212,7 @@ def encoded(docs: DataFrame, dropout: float = 0.1, seed: int = 0, model: str | N
 
     def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         pieces = Pieces(source)
-        for block in blocks(batches, "text", BLOCK_BYTES // 2):
+        for block in blocks(batches, "text", BLOCK_BYTES):
             ids, at = pieces.encode(block.column("text"), block.column("key").to_numpy().view(np.uint64), dropout)
             data, bounds = text_buffer(block.column("text"))
             raw = data.tobytes()

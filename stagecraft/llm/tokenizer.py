@@ -3,13 +3,15 @@
 The library's pattern always starts a token at a space before anything that is
 not white space, and between an ASCII letter and ASCII punctuation other than
 an apostrophe. Texts are cut at these places, so that each distinct piece of a
-block is encoded once; the ids are those of the whole text.
+block is encoded once; the ids are those of the whole text. The string of an
+added token, such as a special one, is a piece of its own and gets its own id.
 """
 
 from __future__ import annotations
 
 import json
 import os
+import re
 from array import array
 
 import numpy as np
@@ -48,7 +50,12 @@ class Encoder:
             raise ValueError("a byte-level BPE tokenizer without prefix space or normalizer is needed")
         os.environ["TOKENIZERS_PARALLELISM"] = "false"
         self.tokenizer = Tokenizer.from_str(source)
-        self.tokenizer.encode_special_tokens = True  # their strings in a text are ordinary text
+        added = {token["content"].encode(): token for token in spec.get("added_tokens", [])}
+        if any(token[flag] for token in added.values() for flag in ("single_word", "lstrip", "rstrip")):
+            raise ValueError("added tokens that take in their surroundings are not supported")
+        self.added = {content: token["id"] for content, token in added.items()}
+        # The longest of those that start at the same place counts.
+        self.apart = re.compile(b"|".join(map(re.escape, sorted(added, key=len, reverse=True)))) if added else None
         self.model = self.tokenizer.model
         self.known: dict[bytes, bytes] = {}  # ids as 32-bit integers
         vocabulary = self.tokenizer.get_vocab()
@@ -62,10 +69,18 @@ class Encoder:
         cut[: len(right)] |= (left == SPACE) & ~MAYBE_SPACE[right]
         cut[1 : len(data)] |= (LETTER[left] & MARK[right]) | (MARK[left] & LETTER[right])
         cut[bounds] = True
+        raw = data.tobytes() if self.apart else b""
+        if any(token in raw for token in self.added):
+            for start, end in zip(bounds.tolist(), bounds[1:].tolist()):
+                for found in self.apart.finditer(raw, start, end):
+                    cut[found.start() : found.end()] = False
+                    cut[[found.start(), found.end()]] = True
         at = np.flatnonzero(cut)
         return at[:-1], at[1:]
 
     def encoded(self, piece: bytes) -> list[int]:
+        if piece in self.added:
+            return [self.added[piece]]
         text = piece.decode()
         word = text[1:] if text[0] == " " else text
         if word.isalpha():  # one token of the pattern: only the merges are left to do

@@ -51,3 +51,13 @@ def test_affected_documents_go_and_columns_stay(make):
     assert sorted(r.doc_id for r in kept.collect()) == [2, 3]
     assert decontaminated(docs, items.limit(0)).count() == 3
     assert decontaminated(docs.limit(0), items).count() == 0
+
+
+def test_repeated_words_and_shared_sentences(make):
+    sentence = "one two three four five six seven eight nine ten eleven"
+    items = make([(k, f"{sentence} item {k}") for k in range(3000)] + [(9000, "0 " * 60)], "item_id long, text string")
+    docs = make([(1, "0 " * 300_000), (2, f"{sentence}. " * 5000), (3, "0 " * 9)], "doc_id long, text string")
+    rows = {r.doc_id: r.matches for r in with_matches(docs, items).collect()}
+    assert (rows[1].n_hit, rows[1]["items"], rows[1].longest, rows[1].longest_at) == (300_000, ["9000"], 60, 0)
+    assert (rows[2].n_hit, rows[2]["items"], rows[2].longest) == (55_000, sorted(map(str, range(3000))), 11)
+    assert rows[3].n_hit == 0

@@ -21,9 +21,8 @@ def expected(whole, text, cuts):
 
 def test_counts_equal_plain_attribution(make):
     whole = Tokenizer.from_str(tokenizer_json())
-    whole.encode_special_tokens = True
     rng = random.Random(8)
-    texts = ["", None, "\n", "\n\n\n  a", "one\ntwo\n", "été — ☃☃\n日本", "word" * 9] + ["".join(rng.choice(["the ", "\n", "é", "  ", "ing", "☃", "\n\n"]) for _ in range(50)) for _ in range(40)]
+    texts = ["", None, "\n", "\n\n\n  a", "one\ntwo\n", "été — ☃☃\n日本", "word" * 9, "a <|endoftext|>\nb"] + ["".join(rng.choice(["the ", "\n", "é", "  ", "ing", "☃", "\n\n", "<|endoftext|>"]) for _ in range(50)) for _ in range(40)]
     rows = [(i, t, rng.sample(range(-2, 60), 6) if i % 5 else None) for i, t in enumerate(texts)]
     docs = make([(i, t, sorted(c) if c else c, "x") for i, t, c in rows], "doc_id long, text string, cuts array<int>, n_tokens string")
     for column in (None, "cuts"):

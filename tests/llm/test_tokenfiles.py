@@ -1,21 +1,21 @@
 import os
 import random
+import zlib
 
 import numpy as np
 import pytest
 from tokenizers import Tokenizer
 
-from stagecraft.llm.tokenfiles import packed, read_tokens, tokens_at, unpacked, write_tokens
+from stagecraft.llm.tokenfiles import packed, read_tokens, token_file_digests, tokens_at, unpacked, write_tokens
 from stagecraft.llm.tokenizer import Encoder, tokenizer_json
 from stagecraft.llm.words import text_buffer
 
-ODD = ["", None, " ", "a", "it's  fine!'ll ", "x  y  z", "　 é é  b", "tab\t\n new\r\n\r\n  line ", "12 a1b2 3.14%%% <|endoftext|> <|endoftext|>", "日本語 テキスト — “q” ☃", "a\x1c b \x85 c", "  x", "don't 'S 's", "ÀÉ ×÷ µª"]
+ODD = ["", None, " ", "a", "it's  fine!'ll ", "x  y  z", "　 é é  b", "tab\t\n new\r\n\r\n  line ", "12 a1b2 3.14%%% <|endoftext|> <|endoftext|>", "日本語 テキスト — “q” ☃", "a\x1c b \x85 c", "  x", "don't 'S 's", "ÀÉ ×÷ µª", "x<|endoftext|>", "!<|endoftext|>y", "ends in <|endo", "ftext|> begins"]
 
 
 @pytest.fixture(scope="module")
 def encode():
     whole = Tokenizer.from_str(tokenizer_json())
-    whole.encode_special_tokens = True
     return lambda text: whole.encode(text or "", add_special_tokens=False).ids
 
 
@@ -51,6 +51,15 @@ def test_files_round_trip_in_order_of_ids(spark, make, encode, tmp_path):
     assert got == sorted([(28, 0, own[0]), (28, 5, own[5]), (28, 5, own[5]), (28, 900, None), (999, 0, None)], key=str)
 
 
+def test_checksums_of_documents(spark, small, encode):
+    docs = sorted((r.doc_id, r.text) for r in spark.read.parquet(f"{small}/documents.parquet").select("doc_id", "text").collect())
+    start = 0
+    for row, (id, text) in zip(sorted(token_file_digests(spark, small).collect(), key=lambda r: r.start), docs, strict=True):
+        ids = np.array(encode(text) + [0], "<u4")
+        assert (row.doc_id, row.start, row.n_tokens, row.ids_crc32) == (id, start, len(ids), zlib.crc32(ids.tobytes()))
+        start += len(ids)
+
+
 def test_empty_table(spark, make, tmp_path):
     write_tokens(make([], "doc_id long, text string", 1), f"{tmp_path}/none")
     assert read_tokens(spark, f"{tmp_path}/none").count() == 0
