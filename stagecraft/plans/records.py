@@ -35,7 +35,7 @@ def records_of(stage: Stage, versions: DataFrame) -> DataFrame:
     lines = stage.csv_lines.join(versions.select("file_id"), "file_id", "left_semi")
     recs = csv.data_records(lines)
     meta = versions.select("file_id", "path", "landed_at", "target")
-    return recs.join(meta, "file_id").withColumn("fields", csv.split_fields(F.col("record")))
+    return csv.with_fields(recs.join(meta, "file_id"))
 
 
 def typed(records: DataFrame, target: str) -> DataFrame:
@@ -47,25 +47,20 @@ def typed(records: DataFrame, target: str) -> DataFrame:
 def typed_any(records: DataFrame) -> DataFrame:
     """Type every record by its own target's spec in one projection.
 
-    Adds ``error`` and text columns c0..c5 holding the typed values (cast
-    back with :func:`typed_values`), so records of all targets share a table.
+    Adds ``error`` and, for each target, a struct column with its typed values
+    (NULL in records of other targets), so records of all targets share a table.
     """
-    width = max(len(spec) for spec in csv.SPEC_BY_TARGET.values())
-    values = [None] * width
-    err = None
+    fields, structs, err = F.col("fields"), [], F.lit(None).cast("string")
     for target, spec in csv.SPEC_BY_TARGET.items():
         is_t = F.col("target") == target
-        typed_cols, t_err = csv.typed_columns(F.col("fields"), spec)
-        for i, c in enumerate(typed_cols):
-            values[i] = F.when(is_t, c.cast("string")) if values[i] is None else values[i].when(is_t, c.cast("string"))
-        err = F.when(is_t, t_err) if err is None else err.when(is_t, t_err)
-    return records.select("*", *[v.alias(f"c{i}") for i, v in enumerate(values)], err.alias("error"))
+        structs.append(F.when(is_t, F.struct(*csv.typed_columns(fields, spec))).alias(target))
+        err = F.when(is_t, csv.error_column(fields, spec, [F.col(target)[name] for name, _ in spec])).otherwise(err)
+    return csv.with_error(records.select("*", *structs), err)
 
 
 def typed_values(target: str) -> list[Column]:
-    """The c0..cN text columns of :func:`typed_any` cast to a target's types and names."""
-    spec = csv.SPEC_BY_TARGET[target]
-    return [F.col(f"c{i}").cast(csv.SQL_TYPES[kind]).alias(name) for i, (name, kind) in enumerate(spec)]
+    """A target's columns from the structs of :func:`typed_any`."""
+    return [F.col(f"{target}.{name}").alias(name) for name in target_columns(target)]
 
 
 def target_columns(target: str) -> list[str]:

@@ -6,23 +6,51 @@ line breaks, so a record can span several physical lines; line 1 is a header.
 An unquoted empty field is NULL, a quoted empty field is ''.  A '\\r' ending a
 line belongs to the line ending.
 
-Record assembly needs, for every line, the parity of the quotes in all earlier
-lines of its file.  A window over whole files would put a very large file into
-one task, so the running count is computed in fixed blocks of lines: a small
-per-block aggregate gives each block its starting offset, and the per-line
-window is partitioned by (file, block).
+Quotes open and close only at lines that hold an odd number of them. So these
+lines, of which there are few, are numbered within their file: each odd one
+starts a record of several lines and the next one ends it. Every other line is
+a whole record where it stands, unless it lies between two such lines, and is
+neither shuffled nor sorted.
 """
 
 from __future__ import annotations
 
+from dataclasses import dataclass
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from ..warehouse import shared_root
+
 LINES_PER_BLOCK = 1 << 14
+#: Lines inside records of three or more lines that are sent to all tasks; beyond that, lines are shuffled to them.
+BROADCAST_LINES = 1 << 18
+
+
+@dataclass(frozen=True)
+class CsvFormat:
+    """How delimited text files are written."""
+
+    delimiter: str = ","
+    quote: str = '"'
+    header_lines: int = 1
+
+    def __post_init__(self) -> None:
+        if len(self.delimiter) != 1 or len(self.quote) != 1 or self.delimiter == self.quote or {self.delimiter, self.quote} & set("\r\n"):
+            raise ValueError("delimiter and quote must be two different characters, no line breaks")
+
+    @property
+    def field_pattern(self) -> str:
+        """One field after its delimiter: a quoted run (with doubled quotes inside) or an unquoted run.
 
-# One field after its comma: a quoted run (with doubled quotes inside) or an unquoted run. Possessive, so that
-# the matcher keeps no state for each character and fields of any length fit.
-FIELD_PATTERN = r',("[^"]*+(?:""[^"]*+)*+"|[^,]*+)'
+        Possessive, so that the matcher keeps no state for each character and fields of any length fit.
+        """
+        d, q = (rf"\x{{{ord(c):x}}}" for c in (self.delimiter, self.quote))
+        return f"{d}({q}[^{q}]*+(?:{q}{q}[^{q}]*+)*+{q}|[^{d}]*+)"
+
+
+#: The format of the retail stage.
+STAGE_FORMAT = CsvFormat()
 
 SALES_SPEC = [
     ("sale_id", "int64"),
@@ -49,104 +77,94 @@ def table_ddl(spec: list[tuple[str, str]]) -> str:
     return ", ".join(f"{name} {SQL_TYPES[kind]}" for name, kind in spec)
 
 
-def _quotes(line: Column) -> Column:
-    return F.length(line) - F.length(F.replace(line, F.lit('"'), F.lit("")))
+def _numbered(odd: DataFrame, lines_per_block: int) -> DataFrame:
+    """The lines with ``n``, their number within their file from 1; no file has to fit into one task."""
+    odd = odd.withColumn("blk", F.floor(F.col("line_no") / F.lit(lines_per_block)))
+    earlier = Window.partitionBy("file_id").orderBy("blk").rowsBetween(Window.unboundedPreceding, -1)
+    blocks = odd.groupBy("file_id", "blk").agg(F.count(F.lit(1)).alias("k"))
+    blocks = blocks.select("file_id", "blk", F.coalesce(F.sum("k").over(earlier), F.lit(0)).alias("before"))
+    in_block = Window.partitionBy("file_id", "blk").orderBy("line_no")
+    n = F.col("before") + F.row_number().over(in_block)
+    return odd.join(blocks, ["file_id", "blk"]).select("file_id", "line_no", "line", n.alias("n"))
 
 
-def assemble_records(lines: DataFrame, lines_per_block: int = LINES_PER_BLOCK) -> DataFrame:
+def assemble_records(lines: DataFrame, lines_per_block: int = LINES_PER_BLOCK, fmt: CsvFormat = STAGE_FORMAT) -> DataFrame:
     """Group physical lines into CSV records.
 
     ``lines`` has ``file_id, line_no, line``.  Returns ``file_id, line_no,
     n_lines, record``: ``line_no`` is the record's first physical line and
-    ``record`` its lines joined by '\\n' with each line-ending '\\r' removed.
-    A line starts a record when the quotes before it in its file are even.
-    """
-    blk = F.floor(F.col("line_no") / F.lit(lines_per_block)).cast("long")
-    base = lines.select(
-        "file_id",
-        "line_no",
-        F.regexp_replace("line", r"\r$", "").alias("line"),
-    ).withColumn("q", _quotes(F.col("line"))).withColumn("blk", blk)
-
-    # Quotes before each block, from a per-block aggregate (1/block of the lines).
-    per_block = base.groupBy("file_id", "blk").agg(F.sum("q").alias("bq"))
-    earlier = Window.partitionBy("file_id").orderBy("blk").rowsBetween(Window.unboundedPreceding, -1)
-    per_block = per_block.select(
-        "file_id", "blk", F.coalesce(F.sum("bq").over(earlier), F.lit(0)).alias("offset")
-    )
+    ``record`` its lines joined by '\n' with each line-ending '\r' removed.
+    A quote that is never closed makes the rest of its file one record.
 
-    in_block = Window.partitionBy("file_id", "blk").orderBy("line_no")
-    running = in_block.rowsBetween(Window.unboundedPreceding, 0)
-    marked = (
-        base.join(per_block, ["file_id", "blk"])
-        .withColumn("before", F.col("offset") + F.sum("q").over(running) - F.col("q"))
-        .withColumn("is_start", (F.col("before") % 2) == 0)
-        .withColumn("ends_open", ((F.col("before") + F.col("q")) % 2) == 1)
-        .withColumn("start", F.max(F.when(F.col("is_start"), F.col("line_no"))).over(running))
-    )
-
-    # Single-line records need no grouping at all.
-    single = marked.where(F.col("is_start") & ~F.col("ends_open")).select(
-        "file_id", "line_no", F.lit(1).alias("n_lines"), F.col("line").alias("record")
-    )
-
-    # Lines of multi-line records.  A continuation line at the top of a block
-    # has its start in an earlier block: take the last start of earlier blocks.
-    multi = marked.where(~F.col("is_start") | F.col("ends_open"))
-    block_last = marked.groupBy("file_id", "blk").agg(
-        F.max(F.when(F.col("is_start"), F.col("line_no"))).alias("last_start")
-    )
-    block_last = block_last.select(
-        "file_id", "blk", F.max("last_start").over(earlier).alias("carry")
-    )
-    orphans = (
-        multi.where(F.col("start").isNull())
-        .join(block_last, ["file_id", "blk"])
-        .select("file_id", F.col("carry").alias("start"), "line_no", "line")
-    )
-    parts = multi.where(F.col("start").isNotNull()).select("file_id", "start", "line_no", "line").unionByName(orphans)
-    grouped = parts.where(F.col("start").isNotNull()).groupBy("file_id", "start").agg(
-        F.sort_array(F.collect_list(F.struct("line_no", "line"))).alias("ls")
-    )
-    multi_records = grouped.select(
-        "file_id",
-        F.col("start").alias("line_no"),
-        F.size("ls").alias("n_lines"),
-        F.array_join(F.col("ls.line"), "\n").alias("record"),
-    )
-    return single.unionByName(multi_records)
-
-
-def data_records(lines: DataFrame, lines_per_block: int = LINES_PER_BLOCK) -> DataFrame:
-    """Records after the header (the record starting on line 1)."""
-    return assemble_records(lines, lines_per_block).where(F.col("line_no") > 1)
-
-
-def split_fields(record: Column) -> Column:
+    Looks for records of several lines when called, not only when the result is read.
+    """
+    shared_root(lines.sparkSession)
+    line = F.when(F.endswith("line", F.lit("\r")), F.expr("left(line, length(line) - 1)")).otherwise(F.col("line"))
+    lines = lines.select("file_id", "line_no", line.alias("line"))
+    is_odd = (F.length("line") - F.length(F.replace("line", F.lit(fmt.quote), F.lit("")))) % 2 == 1
+    even = lines.where(~is_odd)
+
+    def whole(rows: DataFrame) -> DataFrame:
+        return rows.select("file_id", "line_no", F.lit(1).alias("n_lines"), F.col("line").alias("record"))
+
+    odd = _numbered(lines.where(is_odd), lines_per_block).withColumn("pair", F.expr("(n + 1) div 2")).drop("n").checkpoint()
+    pairs = odd.groupBy("file_id", "pair").agg(F.min("line_no").alias("first"), F.max("line_no").alias("last"), F.count(F.lit(1)).alias("n"))
+    facts = pairs.agg(F.count(F.lit(1)).alias("pairs"), F.count(F.when(F.col("n") == 1, 1)).alias("open"), F.sum(F.col("last") - F.col("first")).alias("span")).first()
+    if not facts.pairs:
+        return whole(even)
+    parts = odd
+    if facts.open or facts.span > facts.pairs:
+        if facts.open:
+            ends = lines.join(pairs.where("n = 1").select("file_id"), "file_id", "left_semi").groupBy("file_id").agg((F.max("line_no") + 1).alias("end"))
+            pairs = pairs.join(ends, "file_id", "left").withColumn("last", F.when(F.col("n") == 1, F.col("end")).otherwise(F.col("last")))
+        gaps = pairs.where("last > first + 1").select("file_id", "pair", F.explode(F.sequence(F.col("first") + 1, F.col("last") - 1)).alias("line_no")).checkpoint()
+        inside = F.broadcast(gaps) if gaps.count() <= BROADCAST_LINES else gaps
+        parts = odd.unionByName(even.join(inside, ["file_id", "line_no"]))
+        even = even.join(inside, ["file_id", "line_no"], "left_anti")
+    grouped = parts.groupBy("file_id", "pair").agg(F.sort_array(F.collect_list(F.struct("line_no", "line"))).alias("ls"))
+    several = grouped.select("file_id", F.col("ls")[0].line_no.alias("line_no"), F.size("ls").alias("n_lines"), F.array_join("ls.line", "\n").alias("record"))
+    return whole(even).unionByName(several)
+
+
+def data_records(lines: DataFrame, fmt: CsvFormat = STAGE_FORMAT) -> DataFrame:
+    """Records after the header lines, whatever those say."""
+    return assemble_records(lines.where(F.col("line_no") > fmt.header_lines), fmt=fmt)
+
+
+def split_fields(record: Column, fmt: CsvFormat = STAGE_FORMAT) -> Column:
     """The record's fields as text, quotes removed and doubled quotes undone.
 
     A quoted field without its closing quote is kept as raw text.
     """
-    raw = F.regexp_extract_all(F.concat(F.lit(","), record), F.lit(FIELD_PATTERN), F.lit(1))
+    q = fmt.quote
+    raw = F.regexp_extract_all(F.concat(F.lit(fmt.delimiter), record), F.lit(fmt.field_pattern), F.lit(1))
 
     def unquote(f: Column) -> Column:
-        quoted = F.startswith(f, F.lit('"')) & F.endswith(f, F.lit('"')) & (F.length(f) >= 2)
-        inner = F.replace(F.substring(f, 2, F.length(f) - 2), F.lit('""'), F.lit('"'))
+        quoted = F.startswith(f, F.lit(q)) & F.endswith(f, F.lit(q)) & (F.length(f) >= 2)
+        inner = F.replace(F.substring(f, 2, F.length(f) - 2), F.lit(q + q), F.lit(q))
         return F.when(f == "", F.lit(None)).when(quoted, inner).otherwise(f)
 
     return F.when(record == "", F.array(F.lit(None).cast("string"))).otherwise(F.transform(raw, unquote))
 
 
+def with_fields(records: DataFrame, fmt: CsvFormat = STAGE_FORMAT) -> DataFrame:
+    """Records with ``fields``, split once for each record.
+
+    They are a generated column: a later filter on typed values would otherwise
+    be moved below the split and repeat it for every field it looks at.
+    """
+    return records.select("*", F.explode(F.array(split_fields(F.col("record"), fmt))).alias("fields"))
+
+
 _INT = r"^[+-]?[0-9]+$"
 _DATE = r"^[0-9]{4}-[0-9]{2}-[0-9]{2}$"
 _MONEY = r"^[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)$"
 
 
-def _typed(f: Column, kind: str) -> tuple[Column, Column]:
-    """(typed value, is-valid) for one field of a kind."""
-    empty = f.isNull() | (f == "")
+def _typed(f: Column, kind: str) -> Column:
+    """The typed value of one field; NULL if it is empty or invalid."""
     if kind == "text":
-        return f, F.lit(True)
+        return f
     if kind == "int64":
         v = F.when(f.rlike(_INT), f.try_cast("bigint"))
     elif kind == "date":
@@ -155,29 +173,34 @@ def _typed(f: Column, kind: str) -> tuple[Column, Column]:
         v = F.when(f.rlike(_MONEY), f.try_cast("decimal(10,2)"))
     else:
         raise ValueError(kind)
-    return F.when(~empty, v), empty | v.isNotNull()
+    return F.when(f != "", v)
 
 
 _KIND_WORDS = {"int64": "a 64-bit integer", "date": "a yyyy-mm-dd date", "money": "a DECIMAL(10,2) amount"}
 
 
-def typed_columns(fields: Column, spec: list[tuple[str, str]]) -> tuple[list[Column], Column]:
-    """Typed value columns of a spec and the error column: NULL for a valid
-    record, else a message naming the wrong field count or the first bad field."""
+def typed_columns(fields: Column, spec: list[tuple[str, str]]) -> list[Column]:
+    """The typed values of a spec, all NULL in records with another number of fields."""
+    return [F.when(F.size(fields) == len(spec), _typed(F.get(fields, i), kind)).alias(name) for i, (name, kind) in enumerate(spec)]
+
+
+def error_column(fields: Column, spec: list[tuple[str, str]], typed: list[Column]) -> Column:
+    """NULL for a valid record, else a message naming the wrong field count or the first bad field."""
     n = len(spec)
-    typed, checks = [], []
-    for i, (name, kind) in enumerate(spec):
-        v, ok = _typed(F.get(fields, i), kind)
-        typed.append(F.when(F.size(fields) == n, v).alias(name))
-        if kind != "text":
-            checks.append((ok, f"field {i + 1} ({name}) is not {_KIND_WORDS[kind]}"))
     err = F.when(F.size(fields) != n, F.format_string(f"expected {n} fields, found %d", F.size(fields)))
-    for ok, msg in checks:
-        err = err.when(~ok, F.lit(msg))
-    return typed, err
+    for i, ((name, kind), value) in enumerate(zip(spec, typed, strict=True)):
+        if kind != "text":
+            err = err.when(value.isNull() & (F.get(fields, i) != ""), F.lit(f"field {i + 1} ({name}) is not {_KIND_WORDS[kind]}"))
+    return err
+
+
+def with_error(typed: DataFrame, error: Column) -> DataFrame:
+    """Add ``error``, as a generated column, so that a later filter on it does not type the records twice."""
+    return typed.select("*", F.explode(F.array(error)).alias("error"))
 
 
 def type_records(records: DataFrame, spec: list[tuple[str, str]], fields_col: str = "fields") -> DataFrame:
     """Add the spec's typed columns and ``error`` (NULL when the record is valid)."""
-    typed, err = typed_columns(F.col(fields_col), spec)
-    return records.select("*", *typed, err.alias("error"))
+    fields = F.col(fields_col)
+    typed = records.select("*", *typed_columns(fields, spec))
+    return with_error(typed, error_column(fields, spec, [F.col(name) for name, _ in spec]))

@@ -88,9 +88,7 @@ class SalesIngest:
         fresh = marked.where(F.col("appended")).select("file_id")
         lines = batch.join(fresh, "file_id", "left_semi")
         recs = csv.data_records(lines.select("file_id", "line_no", "line"))
-        recs = recs.join(versions.select("file_id", "path", "landed_at"), "file_id").withColumn(
-            "fields", csv.split_fields(F.col("record"))
-        )
+        recs = csv.with_fields(recs.join(versions.select("file_id", "path", "landed_at"), "file_id"))
         typed = csv.type_records(recs, csv.SALES_SPEC)
         bid = F.lit(batch_id).cast("long")
         _overwrite_batch(
@@ -189,8 +187,7 @@ class CustomerUpsert:
     def process(self, batch: DataFrame, batch_id: int) -> None:
         versions = batch.select("file_id", "path", "landed_at").distinct()
         recs = csv.data_records(batch.select("file_id", "line_no", "line")).join(versions, "file_id")
-        recs = recs.withColumn("fields", csv.split_fields(F.col("record")))
-        typed = csv.type_records(recs, csv.CUSTOMERS_SPEC).where(F.col("error").isNull() & F.col("customer_id").isNotNull())
+        typed = csv.type_records(csv.with_fields(recs), csv.CUSTOMERS_SPEC).where(F.col("error").isNull() & F.col("customer_id").isNotNull())
         incoming = typed.select(
             "customer_id", *self.ATTRS,
             F.col("landed_at").alias("source_landed_at"), F.col("file_id").alias("source_file_id"),
