@@ -118,21 +118,19 @@ class Warehouse:
         self.spark.sql(f"TRUNCATE TABLE {self.name(table)}")
 
     def reload(self, table: str, df: DataFrame) -> DataFrame:
-        """Replace all rows, keeping the schema.
+        """Replace all rows, keeping the schema, in one step.
 
-        The new rows are written to a staging table first, so a failure while
-        computing them leaves the target's old rows in place.
+        The new rows are written to a new folder first. Then the table is pointed
+        there, so a stop at any time leaves either all old or all new rows, and
+        ``df`` may read the table itself. The old folder is not removed.
         """
-        staged = f"{table}__staged_{uuid.uuid4().hex[:8]}"
-        target = self.table(table).schema
-        cols = [
-            F.col(_quote(c)).cast(_storage_type(f.dataType)).alias(f.name)
-            for c, f in zip(df.columns, target.fields)
-        ]
-        self.create_as(staged, df.select(*cols))
-        self.truncate(table)
-        self.insert(table, self.table(staged))
-        self.spark.sql(f"DROP TABLE {self.name(staged)}")
+        run = uuid.uuid4().hex[:12]
+        fresh, folder = f"{table}__{run}", self.folder("rows", f"{table}-{run}")
+        self.spark.sql(f"CREATE TABLE {self.name(fresh)} LIKE {self.name(table)} USING parquet LOCATION '{folder}'")
+        self.insert(fresh, df)
+        self.spark.sql(f"ALTER TABLE {self.name(table)} SET LOCATION '{folder}'")
+        self.spark.catalog.refreshTable(self.name(table))
+        self.spark.sql(f"DROP TABLE {self.name(fresh)}")  # its rows stay, as it names its folder itself
         return self.table(table)
 
     def view(self, name: str, select_sql: str) -> DataFrame:
