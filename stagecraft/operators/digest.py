@@ -1,58 +1,52 @@
 """Byte size and MD5 of files whose content is stored as numbered lines.
 
-MD5 is sequential, so each file is hashed in one pass.  Lines are clustered
-by file and sorted by line number, then a pandas iterator streams through
-them updating one hash at a time: memory stays bounded however large a file
-is, and no file's content is ever gathered into a single value.
+MD5 is sequential, so each file is hashed in one pass.  Spark joins its lines
+into blocks of bounded number first, and a task streams through a file's blocks
+updating one hash: memory stays bounded however large a file is.
 """
 
 from __future__ import annotations
 
+import hashlib
 import sys
+from collections.abc import Iterator
 
+import pandas as pd
 from pyspark import cloudpickle
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 # Ship this module by value so executors need not import the package.
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
-_EMPTY_MD5 = "d41d8cd98f00b204e9800998ecf8427e"
-
-
-def _stream_md5(batches):
-    import hashlib
-
-    import pandas as pd
-
-    out_ids, out_sizes, out_md5 = [], [], []
-    cur, h, size = None, None, 0
-    for pdf in batches:
-        for fid, line in zip(pdf["file_id"].tolist(), pdf["line"].tolist()):
-            if fid != cur:
-                if cur is not None:
-                    out_ids.append(cur)
-                    out_sizes.append(size)
-                    out_md5.append(h.hexdigest())
-                cur, h, size = fid, hashlib.md5(), -1
-            b = line.encode("utf-8")
-            h.update(b"\n" + b if size >= 0 else b)
-            size += len(b) + 1
-        if len(out_ids) >= 4096:
-            yield pd.DataFrame({"file_id": out_ids, "size": out_sizes, "md5": out_md5})
-            out_ids, out_sizes, out_md5 = [], [], []
-    if cur is not None:
-        out_ids.append(cur)
-        out_sizes.append(size)
-        out_md5.append(h.hexdigest())
-    yield pd.DataFrame({"file_id": out_ids, "size": out_sizes, "md5": out_md5})
-
-
-def lines_md5(lines: DataFrame) -> DataFrame:
+EMPTY_MD5 = hashlib.md5(b"").hexdigest()
+LINES_PER_BLOCK = 1 << 12
+
+
+def _stream_md5(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    current, digest, size = None, None, 0
+    for batch in batches:
+        done = []
+        for file_id, block in zip(batch["file_id"].tolist(), batch["block"]):
+            if file_id != current:
+                if digest:
+                    done.append((current, size, digest.hexdigest()))
+                current, digest, size = file_id, hashlib.md5(), 0
+            else:
+                digest.update(b"\n")
+                size += 1
+            data = block.encode()
+            digest.update(data)
+            size += len(data)
+        yield pd.DataFrame(done, columns=["file_id", "size", "md5"])
+    if digest:
+        yield pd.DataFrame([(current, size, digest.hexdigest())], columns=["file_id", "size", "md5"])
+
+
+def lines_md5(lines: DataFrame, lines_per_block: int = LINES_PER_BLOCK) -> DataFrame:
     """file_id, size (bytes of the lines joined by '\\n'), md5 -- for files with lines."""
-    clustered = lines.select("file_id", "line_no", "line").repartition("file_id").sortWithinPartitions(
-        "file_id", "line_no"
-    )
-    return clustered.mapInPandas(_stream_md5, "file_id long, size long, md5 string")
-
-
-EMPTY_MD5 = _EMPTY_MD5
+    # Grouping by file and block stays within the partitions of this exchange.
+    rows = lines.select("file_id", "line_no", "line").repartition("file_id")
+    own = F.sort_array(F.collect_list(F.struct("line_no", "line")))
+    blocks = rows.groupBy("file_id", F.floor(F.col("line_no") / lines_per_block).alias("at")).agg(F.array_join(own["line"], "\n").alias("block"))
+    return blocks.sortWithinPartitions("file_id", "at").select("file_id", "block").mapInPandas(_stream_md5, "file_id long, size long, md5 string")

@@ -41,6 +41,7 @@ BOOKS_DDL = (
 )
 LIMITS = {"author": 50, "title": 50, "genre": 20, "description": 255}
 REJECT_DDL = "path STRING, child_index INT, book_id STRING, reason STRING"
+TREES_DDL = "path STRING, xml_data VARIANT"
 SKIPPED_DDL = "path STRING, file_id BIGINT, reason STRING"
 
 _MONEY = r"^[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)$"
@@ -120,12 +121,17 @@ def shredded(stage: Stage, current: bool = True) -> DataFrame:
 
 def load_trees(wh: Warehouse, stage: Stage) -> DataFrame:
     """Replace stg_books with one tree per current qualifying document; report the rest."""
-    p = parsed(stage)
-    wh.replace(CATALOG_TARGET, "path STRING, xml_data VARIANT")
+    wh.replace(CATALOG_TARGET, TREES_DDL)
+    append_trees(wh, parsed(stage))
+    return wh.table(CATALOG_TARGET)
+
+
+def append_trees(wh: Warehouse, p: DataFrame) -> None:
+    """Append one tree per qualifying document to stg_books; report the rest."""
+    wh.ensure(CATALOG_TARGET, TREES_DDL)
     wh.insert(CATALOG_TARGET, p.where(F.col("tree").isNotNull()).select("path", "tree"))
     wh.ensure("load_skipped", SKIPPED_DDL)
     wh.insert("load_skipped", p.where(F.col("tree").isNull()).select("path", "file_id", "error"))
-    return wh.table(CATALOG_TARGET)
 
 
 def load_xml(spark: SparkSession, data_dir: str, warehouse: Warehouse | None = None) -> DataFrame:

@@ -12,9 +12,10 @@ from pyspark.sql import functions as F
 
 from ..functions import variant as V
 from ..operators.components import components
+from ..sources import canonical
 from ..sources import json as J
 from ..sources.stage import PEOPLE, PEOPLE_TARGET, Stage
-from ..warehouse import Warehouse
+from ..warehouse import LEDGER, LOAD_FAILED, LOADED, Warehouse
 
 PETS = "pets_data"
 SKIPPED = "load_skipped"
@@ -35,7 +36,7 @@ def raw_rows(stage: Stage) -> DataFrame:
 
 def skipped(parsed: DataFrame) -> DataFrame:
     """Files that give no value: empty, truncated, several values and the like."""
-    return parsed.where(F.col("value").isNull()).select(
+    return parsed.where(F.col("value").isNull() & F.col("parts").isNull()).select(
         "path", "file_id", F.concat(F.lit("not one JSON value: "), F.col("layout")).alias("reason")
     )
 
@@ -69,13 +70,17 @@ def flat_rows(raw_df: DataFrame, raw: str = "raw_file") -> DataFrame:
     return exploded.select(*person_columns(F.col(raw), V.as_text(F.col("_pet"))))
 
 
-def load_raw(wh: Warehouse, stage: Stage, table: str = PEOPLE_TARGET) -> DataFrame:
-    """Replace the raw table (one variant column) with the persons of the current files."""
-    parsed = parsed_files(stage)
-    wh.replace(table, "raw_file VARIANT")
+def append_raw(wh: Warehouse, parsed: DataFrame, table: str = PEOPLE_TARGET) -> None:
+    """Append the persons of parsed files to the raw table, and report the files that give no value."""
     wh.insert(table, J.raw_rows(parsed).select("raw"))
     wh.ensure(SKIPPED, SKIPPED_DDL)
     wh.insert(SKIPPED, skipped(parsed))
+
+
+def load_raw(wh: Warehouse, stage: Stage, table: str = PEOPLE_TARGET) -> DataFrame:
+    """Replace the raw table (one variant column) with the persons of the current files."""
+    wh.replace(table, "raw_file VARIANT")
+    append_raw(wh, parsed_files(stage), table)
     return wh.table(table)
 
 
@@ -95,6 +100,35 @@ def pets_flatten_reload(spark: SparkSession, data_dir: str, warehouse: Warehouse
     return wh.reload(PETS, flat_rows(wh.table(PEOPLE_TARGET)))
 
 
+def pets_incremental(spark: SparkSession, data_dir: str, warehouse: Warehouse | None = None) -> DataFrame:
+    """Append the persons of new or changed people files to the raw table; skip files whose identical body it has loaded.
+
+    Returns each current file's action (skipped, loaded or failed) and the persons
+    appended.  Loaded and failed files are recorded in the ledger, so a rerun
+    appends nothing.
+    """
+    stage = Stage.open(spark, data_dir)
+    wh = warehouse or Warehouse.open(spark)
+    if not wh.exists(LEDGER):
+        wh.seed_ledger(stage.load_history)
+    wh.ensure(PEOPLE_TARGET, "raw_file VARIANT")
+    digests = stage.json_files.select("file_id", F.sha2("body", 256).alias("digest"))
+    loaded = wh.table(LEDGER).where((F.col("target") == PEOPLE_TARGET) & (F.col("status") == LOADED)).select("file_id")
+    known = stage.versions(PEOPLE).select("file_id", "path").join(digests, "file_id").join(loaded, "file_id", "left_semi")
+    current = stage.current(PEOPLE).select("file_id", "path").join(digests, "file_id")
+    # Fixed before the ledger changes.
+    skip = current.join(known.select("path", "digest"), ["path", "digest"], "left_semi").select("file_id").checkpoint()
+    parsed = parsed_files(stage, current.join(skip, "file_id", "left_anti"))
+    append_raw(wh, parsed)
+    failed = F.col("layout") == J.INVALID
+    persons = J.persons_in(F.col("layout"), F.col("value"), F.col("parts"))
+    done = parsed.select("file_id", "path", F.when(failed, "failed").otherwise("loaded").alias("action"), persons.alias("persons")).checkpoint()
+    status = F.when(F.col("action") == "failed", LOAD_FAILED).otherwise(LOADED)
+    wh.record_loads(done.select(F.lit(PEOPLE_TARGET).alias("target"), "file_id", "path", status.alias("status"), F.when(F.col("action") == "failed", "not one JSON value").alias("error")))
+    skipped_files = current.join(skip, "file_id", "left_semi").select("path", "file_id", F.lit("skipped").alias("action"), F.lit(0).cast("long").alias("persons"))
+    return skipped_files.unionByName(done)
+
+
 def load_json(spark: SparkSession, data_dir: str, warehouse: Warehouse | None = None) -> DataFrame:
     """Load each current people file as one variant value, an outer array kept whole."""
     stage = Stage.open(spark, data_dir)
@@ -104,6 +138,8 @@ def load_json(spark: SparkSession, data_dir: str, warehouse: Warehouse | None =
     wh.insert("people_files_raw", parsed.where(F.col("value").isNotNull()).select("path", "value"))
     wh.replace(SKIPPED, SKIPPED_DDL)
     wh.insert(SKIPPED, skipped(parsed))
+    too_large = parsed.where(F.col("parts").isNotNull()).select("path", "file_id", F.lit("larger than one variant can hold").alias("reason"))
+    wh.insert(SKIPPED, too_large)
     return wh.table("people_files_raw")
 
 
@@ -131,13 +167,13 @@ def load_named_files(
     parsed = parsed_files(stage, versions)
     wh.ensure(PEOPLE_TARGET, "raw_file VARIANT")
     wh.insert(PEOPLE_TARGET, J.raw_rows(parsed).select("raw"))
-    return parsed.select("path", "file_id", J.persons_in(F.col("layout"), F.col("value")).alias("persons"))
+    return parsed.select("path", "file_id", J.persons_in(F.col("layout"), F.col("value"), F.col("parts")).alias("persons"))
 
 
 def file_layouts(spark: SparkSession, data_dir: str) -> DataFrame:
     """How each current people file parses and how many persons it yields."""
     p = parsed_files(Stage.open(spark, data_dir))
-    return p.select("path", "file_id", "layout", J.persons_in(F.col("layout"), F.col("value")).alias("persons"))
+    return p.select("path", "file_id", "layout", J.persons_in(F.col("layout"), F.col("value"), F.col("parts")).alias("persons"))
 
 
 def pets_array_size(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -216,12 +252,8 @@ def people_cast_failures(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def canonical_json(v: Column) -> Column:
-    """JSON text equal for equal values: keys sorted, numbers by value."""
-    text = F.to_json(v)
-    # Trailing zeros of decimals (2.50 -> 2.5, 3.0 -> 3), outside string literals.
-    text = F.regexp_replace(text, r'("(?:[^"\\]|\\.)*")|(\d)\.0+(?=[,}\]]|$)', "$1$2")
-    text = F.regexp_replace(text, r'("(?:[^"\\]|\\.)*")|(\.\d*[1-9])0+(?=[,}\]]|$)', "$1$2")
-    return text
+    """Text that is equal for equal values: keys sorted, numbers by value."""
+    return F.pandas_udf(canonical.canonical_series, "string")(F.to_json(v))
 
 
 def person_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -34,6 +34,7 @@ class CsvFormat:
     delimiter: str = ","
     quote: str = '"'
     header_lines: int = 1
+    crlf: bool = True  # a '\\r' before a line break is part of it, not of a field
 
     def __post_init__(self) -> None:
         if len(self.delimiter) != 1 or len(self.quote) != 1 or self.delimiter == self.quote or {self.delimiter, self.quote} & set("\r\n"):
@@ -99,8 +100,9 @@ def assemble_records(lines: DataFrame, lines_per_block: int = LINES_PER_BLOCK, f
     Looks for records of several lines when called, not only when the result is read.
     """
     shared_root(lines.sparkSession)
-    line = F.when(F.endswith("line", F.lit("\r")), F.expr("left(line, length(line) - 1)")).otherwise(F.col("line"))
-    lines = lines.select("file_id", "line_no", line.alias("line"))
+    lines = lines.select("file_id", "line_no", "line")
+    if fmt.crlf:
+        lines = lines.withColumn("line", F.when(F.endswith("line", F.lit("\r")), F.expr("left(line, length(line) - 1)")).otherwise(F.col("line")))
     is_odd = (F.length("line") - F.length(F.replace("line", F.lit(fmt.quote), F.lit("")))) % 2 == 1
     even = lines.where(~is_odd)
 

@@ -15,6 +15,9 @@ from pyspark.sql import functions as F
 _SENTINEL = "\u0001end-of-body"
 _SENTINEL_JSON = '"\\u0001end-of-body"'
 
+#: A variant holds up to 128 MiB; JSON text takes at least nearly as much room as its variant.
+VARIANT_BYTES = 100 << 20
+
 EMPTY, ARRAY, OBJECT, OTHER, INVALID = "empty", "array", "object", "other", "invalid"
 
 
@@ -27,6 +30,16 @@ def parse_one_value(body: Column) -> Column:
     return F.when(ok, F.try_variant_get(wrapped, "$[0]", "variant"))
 
 
+def large_parts(body: Column) -> Column:
+    """The elements of a root array as JSON texts, for bodies that are too large for one variant.
+
+    NULL for smaller bodies and unless the body is exactly one array.
+    """
+    both = F.from_json(F.concat(F.lit("["), body, F.lit("\n," + _SENTINEL_JSON + "]")), "array<string>")
+    alone = (F.size(both) == 2) & (F.get(both, 1) == F.lit(_SENTINEL))
+    return F.when(F.octet_length(body) > VARIANT_BYTES, F.when(alone, F.from_json(F.get(both, 0), "array<string>")))
+
+
 def is_blank(body: Column) -> Column:
     """Empty or only JSON white space."""
     return body.rlike(r"^[ \t\n\r]*$")
@@ -45,9 +58,16 @@ def layout(body: Column, value: Column) -> Column:
 
 
 def parse_bodies(files: DataFrame) -> DataFrame:
-    """Add ``value`` (variant or NULL) and ``layout`` to a frame with ``body``."""
-    value = parse_one_value(F.col("body"))
-    return files.withColumn("value", value).withColumn("layout", layout(F.col("body"), F.col("value")))
+    """Add ``value`` (variant or NULL), ``parts`` and ``layout`` to a frame with ``body``.
+
+    A root array too large for one variant has no value but its elements in
+    ``parts``, as texts.  An object that repeats a key keeps the key's last value;
+    Spark needs a session setting for that, which is switched on here.
+    """
+    files.sparkSession.conf.set("spark.sql.variant.allowDuplicateKeys", "true")
+    body, parts = F.col("body"), F.col("parts")
+    parsed = files.withColumn("value", parse_one_value(body)).withColumn("parts", F.when(F.col("value").isNull(), large_parts(body)))
+    return parsed.withColumn("layout", F.when(parts.isNotNull(), F.lit(ARRAY)).otherwise(layout(body, F.col("value"))))
 
 
 def raw_rows(parsed: DataFrame, keep: list[str] | None = None) -> DataFrame:
@@ -57,20 +77,21 @@ def raw_rows(parsed: DataFrame, keep: list[str] | None = None) -> DataFrame:
     array, 0 for a bare value) and ``raw`` (the person's variant).
     """
     keep = keep or ["path", "file_id"]
-    elems = F.when(
+    large = F.transform("parts", lambda part: F.try_parse_json(part))
+    elems = F.when(F.col("parts").isNotNull(), large).when(
         F.col("layout") == ARRAY, F.try_variant_get(F.col("value"), "$", "array<variant>")
     ).otherwise(F.array(F.col("value")))
     return (
-        parsed.where(F.col("value").isNotNull())
+        parsed.where(F.col("value").isNotNull() | F.col("parts").isNotNull())
         .select(*keep, F.posexplode(elems).alias("position", "raw"))
     )
 
 
-def persons_in(layout_col: Column, value: Column) -> Column:
+def persons_in(layout_col: Column, value: Column, parts: Column) -> Column:
     """How many raw rows a body yields: array elements, 1 for another value, 0 otherwise."""
     size = F.array_size(F.try_variant_get(value, "$", "array<variant>"))
     return (
-        F.when(layout_col == ARRAY, size)
+        F.when(layout_col == ARRAY, F.coalesce(size, F.size(parts)))
         .when(layout_col.isin(OBJECT, OTHER), F.lit(1))
         .otherwise(F.lit(0))
         .cast("long")

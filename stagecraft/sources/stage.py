@@ -12,6 +12,8 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from .csv import STAGE_FORMAT, CsvFormat
+
 RETAIL, PEOPLE, CATALOG = "retail", "people", "catalog"
 
 # Retail path prefixes and the raw table each one loads into.
@@ -35,6 +37,7 @@ class Stage:
     json_files: DataFrame
     xml_files: DataFrame
     load_history: DataFrame
+    csv_format: CsvFormat = STAGE_FORMAT
 
     @classmethod
     def open(cls, spark: SparkSession, data_dir: str) -> "Stage":
@@ -83,10 +86,3 @@ def retail_target(path: Column) -> Column:
         cond = F.startswith(path, F.lit(prefix))
         expr = F.when(cond, F.lit(target)) if expr is None else expr.when(cond, F.lit(target))
     return expr
-
-
-def named(versions: DataFrame, paths: list[str]) -> DataFrame:
-    """Versions whose path equals one of ``paths`` exactly (case and spaces count)."""
-    names = versions.sparkSession.createDataFrame([(p,) for p in paths], "path string")
-    # The name list is given by the caller and bounded by its length.
-    return versions.join(F.broadcast(names), "path", "left_semi")
