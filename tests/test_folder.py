@@ -12,7 +12,7 @@ FILES = {
     "retail/customers/new/c.csv": "it's\na header\n1;'O''Neil;\nJr.';'Rome'\n2;;\n",
     "retail/products/empty.csv": "",
     "people/one.json": '{"Name": "A", "Pets": ["x"], "Name": "B"}',
-    "people/many.json": ' [{"Name": "C"}, {"Name": "D"}]\n',
+    "people/many.json": ' [{"Name":\n "C"},\n {"Name": "D"}]\n',
     "people/cut.json": '[{"Name": "E"}',
     "people/blank.json": "\n ",
     "catalog/books.xml": "<catalog><book><id>b1</id></book></catalog>",
