@@ -87,11 +87,13 @@ def raw_rows(parsed: DataFrame, keep: list[str] | None = None) -> DataFrame:
     )
 
 
-def persons_in(layout_col: Column, value: Column, parts: Column) -> Column:
+def persons_in(layout_col: Column, value: Column, parts: Column | None = None) -> Column:
     """How many raw rows a body yields: array elements, 1 for another value, 0 otherwise."""
     size = F.array_size(F.try_variant_get(value, "$", "array<variant>"))
+    if parts is not None:
+        size = F.coalesce(size, F.size(parts))
     return (
-        F.when(layout_col == ARRAY, F.coalesce(size, F.size(parts)))
+        F.when(layout_col == ARRAY, size)
         .when(layout_col.isin(OBJECT, OTHER), F.lit(1))
         .otherwise(F.lit(0))
         .cast("long")
