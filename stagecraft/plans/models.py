@@ -8,7 +8,6 @@ from __future__ import annotations
 
 from pyspark.ml import Pipeline
 from pyspark.ml.classification import NaiveBayes
-from pyspark.ml.evaluation import MulticlassClassificationEvaluator
 from pyspark.ml.feature import HashingTF, IDF, NGram, RegexTokenizer, StringIndexer
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
@@ -41,12 +40,23 @@ def _category_pipeline() -> Pipeline:
     return Pipeline(stages=[words, pairs, tf_w, tf_p, both, idf, label, NaiveBayes(modelType="multinomial", smoothing=0.1)])
 
 
+def with_unknown_words(products: DataFrame, known: DataFrame) -> DataFrame:
+    """product_id of the products whose name has a word that no name in ``known`` has; words with a digit are ignored."""
+
+    def words(df: DataFrame) -> DataFrame:
+        split = df.select("product_id", F.explode(F.split(F.lower("product_name"), r"[^\p{L}\p{N}]+")).alias("word"))
+        return split.where((F.col("word") != "") & ~F.rlike("word", F.lit(r"\p{N}")))
+
+    return words(products).join(words(known).select("word").distinct(), "word", "left_anti").select("product_id").distinct()
+
+
 def category_classifier(spark: SparkSession, data_dir: str, warehouse: Warehouse | None = None, seed: int = 7) -> DataFrame:
     """Predict the category of products with an empty one from their names.
 
     Labels are categories trimmed and compared without case; predictions are
     written in each label's most common spelling.  Held-out accuracy (80/20
-    random split) is recorded in model_metrics.
+    random split) is recorded in model_metrics, over all held-out products and
+    over those whose every name word was seen in training.
     """
     stage = Stage.open(spark, data_dir)
     wh = warehouse or Warehouse.open(spark)
@@ -57,9 +67,17 @@ def category_classifier(spark: SparkSession, data_dir: str, warehouse: Warehouse
 
     train, test = labeled.randomSplit([0.8, 0.2], seed=seed)
     model = _category_pipeline().fit(train)
-    scored = model.transform(test)
-    accuracy = MulticlassClassificationEvaluator(metricName="accuracy").evaluate(scored)
-    _record_metric(wh, "product_category_classifier", "holdout_accuracy", accuracy)
+    unknown = with_unknown_words(test, train).withColumn("unknown", F.lit(True))
+    scored = model.transform(test).join(unknown, "product_id", "left")
+    right, familiar = (F.col("prediction") == F.col("label")).cast("double"), F.col("unknown").isNull()
+    measured = scored.agg(
+        F.avg(right).alias("holdout_accuracy"),
+        F.avg(F.when(familiar, right)).alias("holdout_accuracy_known_words"),
+        F.count(F.when(familiar, 1)).alias("holdout_products_known_words"),
+    ).first()
+    for metric, value in measured.asDict().items():
+        if value is not None:  # no such product was held out
+            _record_metric(wh, "product_category_classifier", metric, value)
 
     final = _category_pipeline().fit(labeled)
     labels = final.stages[-2].labels

@@ -105,10 +105,11 @@ def pets_incremental(spark: SparkSession, data_dir: str, warehouse: Warehouse |
 
     Returns each current file's action (skipped, loaded or failed) and the persons
     appended.  Loaded and failed files are recorded in the ledger, so a rerun
-    appends nothing.
+    appends nothing.  What a run appended before it stopped midway is taken back first.
     """
     stage = Stage.open(spark, data_dir)
     wh = warehouse or Warehouse.open(spark)
+    wh.undo_stopped_load()
     if not wh.exists(LEDGER):
         wh.seed_ledger(stage.load_history)
     wh.ensure(PEOPLE_TARGET, "raw_file VARIANT")
@@ -119,12 +120,14 @@ def pets_incremental(spark: SparkSession, data_dir: str, warehouse: Warehouse |
     # Fixed before the ledger changes.
     skip = current.join(known.select("path", "digest"), ["path", "digest"], "left_semi").select("file_id").checkpoint()
     parsed = parsed_files(stage, current.join(skip, "file_id", "left_anti"))
-    append_raw(wh, parsed)
     failed = F.col("layout") == J.INVALID
     persons = J.persons_in(F.col("layout"), F.col("value"), F.col("parts"))
     done = parsed.select("file_id", "path", F.when(failed, "failed").otherwise("loaded").alias("action"), persons.alias("persons")).checkpoint()
     status = F.when(F.col("action") == "failed", LOAD_FAILED).otherwise(LOADED)
-    wh.record_loads(done.select(F.lit(PEOPLE_TARGET).alias("target"), "file_id", "path", status.alias("status"), F.when(F.col("action") == "failed", "not one JSON value").alias("error")))
+    wh.ensure(SKIPPED, SKIPPED_DDL)
+    with wh.load_together(PEOPLE_TARGET, SKIPPED, LEDGER):
+        append_raw(wh, parsed)
+        wh.record_loads(done.select(F.lit(PEOPLE_TARGET).alias("target"), "file_id", "path", status.alias("status"), F.when(F.col("action") == "failed", "not one JSON value").alias("error")))
     skipped_files = current.join(skip, "file_id", "left_semi").select("path", "file_id", F.lit("skipped").alias("action"), F.lit(0).cast("long").alias("persons"))
     return skipped_files.unionByName(done)
 

@@ -130,7 +130,12 @@ class SalesIngest:
 
 class DailyRevenue:
     """Revenue per sale date from the ingested records, dropping records that
-    arrive more than ``late_days`` days after their sale date."""
+    arrive more than ``late_days`` days after their sale date.
+
+    Sums are kept for each batch of the ingestion.  New files only tell which of
+    its batches to sum again, whole, so a batch that the ingestion writes twice
+    counts once.
+    """
 
     def __init__(self, wh: Warehouse, late_days: int = 2):
         self.wh = wh
@@ -138,25 +143,27 @@ class DailyRevenue:
         _partitioned(wh, "daily_revenue_parts", "sale_date DATE, sales BIGINT, revenue DECIMAL(38,2), batch_id BIGINT")
         _partitioned(wh, "late_records", "sale_date DATE, late BIGINT, batch_id BIGINT")
 
-    def process(self, batch: DataFrame, batch_id: int) -> None:
+    def process(self, batch: DataFrame, source_table: str) -> None:
         arrival = F.to_date("landed_at")
-        rows = batch.where(F.col("sale_date").isNotNull())
+        self.wh.spark.catalog.refreshTable(self.wh.name(source_table))
+        ingested = self.wh.table(source_table).join(batch.select("batch_id").distinct(), "batch_id", "left_semi")
+        rows = ingested.where(F.col("sale_date").isNotNull())
         on_time = F.col("sale_date") >= F.date_sub(arrival, self.late_days)
         amount = (F.col("quantity") * F.col("unit_price")).cast("decimal(38,2)")
-        bid = F.lit(batch_id).cast("long")
-        counted = rows.where(on_time).groupBy("sale_date").agg(
+        counted = rows.where(on_time).groupBy("sale_date", "batch_id").agg(
             F.count(F.lit(1)).alias("sales"), F.coalesce(F.sum(amount), F.lit(0)).alias("revenue")
         )
-        _overwrite_batch(self.wh, "daily_revenue_parts", counted.withColumn("batch_id", bid))
-        late = rows.where(~on_time).groupBy("sale_date").agg(F.count(F.lit(1)).alias("late"))
-        _overwrite_batch(self.wh, "late_records", late.withColumn("batch_id", bid))
+        _overwrite_batch(self.wh, "daily_revenue_parts", counted.select("sale_date", "sales", "revenue", "batch_id"))
+        late = rows.where(~on_time).groupBy("sale_date", "batch_id").agg(F.count(F.lit(1)).alias("late"))
+        _overwrite_batch(self.wh, "late_records", late.select("sale_date", "late", "batch_id"))
 
     def run(self, source_table: str = SALES_STREAM, checkpoint: str | None = None) -> DataFrame:
         spark = self.wh.spark
         src = self.wh.table(source_table)
-        stream = spark.readStream.schema(src.schema).parquet(self.wh.folder(source_table.lower()))
+        # Files of a batch written again are gone; the ones in their place are read.
+        stream = spark.readStream.schema(src.schema).option("ignoreMissingFiles", True).parquet(self.wh.folder(source_table.lower()))
         q = (
-            stream.writeStream.foreachBatch(self.process)
+            stream.writeStream.foreachBatch(lambda batch, _: self.process(batch, source_table))
             .option("checkpointLocation", checkpoint or self.wh.folder("_streams", "daily_revenue"))
             .trigger(availableNow=True)
             .start()

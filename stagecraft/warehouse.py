@@ -11,6 +11,8 @@ created itself.
 from __future__ import annotations
 
 import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -22,6 +24,7 @@ LEDGER_DDL = (
     "loaded_at TIMESTAMP, status STRING, error STRING"
 )
 LOADED, LOAD_FAILED = "LOADED", "LOAD_FAILED"
+OPEN_LOAD, OPEN_LOAD_DDL = "open_load", "table_name STRING, location STRING, file STRING"
 
 
 def shared_root(spark: SparkSession) -> str:
@@ -133,6 +136,46 @@ class Warehouse:
         self.spark.sql(f"DROP TABLE {self.name(fresh)}")  # its rows stay, as it names its folder itself
         return self.table(table)
 
+    def _location(self, table: str) -> str:
+        return self.spark.sql(f"DESCRIBE TABLE EXTENDED {self.name(table)}").where("col_name = 'Location'").collect()[-1]["data_type"]
+
+    def _files(self, table: str) -> list[str]:
+        self.spark.catalog.refreshTable(self.name(table))
+        return [path.rsplit("/", 1)[-1] for path in self.table(table).inputFiles()]
+
+    @contextmanager
+    def load_together(self, *tables: str) -> Iterator[None]:
+        """Make the appends inside the block count in all of the tables or in none.
+
+        The names of the tables' files are noted first, and dropped in one step at the
+        end. A load that stopped in between leaves them, and :meth:`undo_stopped_load`
+        goes back to those files. Only one such load may run at a time.
+        """
+        self.undo_stopped_load()
+        noted = [(table, self._location(table), file) for table in tables for file in self._files(table) or [None]]
+        self.ensure(OPEN_LOAD, OPEN_LOAD_DDL)
+        self.reload(OPEN_LOAD, self.spark.createDataFrame(noted, OPEN_LOAD_DDL))
+        try:
+            yield
+        except Exception:
+            self.undo_stopped_load()
+            raise
+        self.reload(OPEN_LOAD, self.table(OPEN_LOAD).limit(0))
+
+    def undo_stopped_load(self) -> None:
+        """Take back what a stopped :meth:`load_together` appended; without one, do nothing."""
+        if not self.exists(OPEN_LOAD):
+            return
+        noted = self.table(OPEN_LOAD)
+        for table, location, files in noted.groupBy("table_name", "location").agg(F.count("file")).collect():
+            # A table in another folder was taken back already, by an undo that stopped itself.
+            if self._location(table) == location and len(self._files(table)) > files:
+                earlier = noted.where(F.col("table_name") == table).select(F.col("file").alias("_file"))
+                rows = self.table(table)
+                kept = rows.withColumn("_file", F.col("_metadata.file_name")).join(earlier, "_file", "left_semi")
+                self.reload(table, kept.select(*rows.columns))
+        self.reload(OPEN_LOAD, noted.limit(0))
+
     def view(self, name: str, select_sql: str) -> DataFrame:
         """A catalog view; later loads into its tables show through it."""
         self.spark.sql(f"CREATE OR REPLACE VIEW {self.name(name)} AS {select_sql}")
