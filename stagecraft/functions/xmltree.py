@@ -63,6 +63,6 @@ def child_text(e: Column, tag_name: str) -> Column:
     return text(xml_get(e, tag_name))
 
 
-def nth_child(e: Column, i: int) -> Column:
+def nth_child(e: Column, i: int | Column) -> Column:
     """The i-th (0-based) direct child element, whatever its tag."""
     return F.get(children(e), i)

@@ -49,14 +49,14 @@ _DATE = r"^[0-9]{4}-[0-9]{2}-[0-9]{2}$"
 
 
 def parsed(stage: Stage, current: bool = True) -> DataFrame:
-    """Catalog versions with ``tree`` and ``error``, checkpointed so the parse runs once."""
+    """Catalog versions with ``tree``, ``earlier`` and ``error``, checkpointed so the parse runs once."""
     versions = stage.current(CATALOG) if current else stage.versions(CATALOG)
     docs = versions.select("file_id", "path", "landed_at").join(stage.xml_files, "file_id")
     return parse_documents(docs).drop("body").checkpoint()
 
 
 def documents(stage: Stage, current: bool = True) -> DataFrame:
-    """Qualifying documents: path, file_id, landed_at, tree."""
+    """Qualifying documents: path, file_id, landed_at, tree, earlier; several rows for one too large for one tree."""
     return parsed(stage, current).where(F.col("tree").isNotNull()).drop("error")
 
 
@@ -67,7 +67,8 @@ def candidates(docs: DataFrame) -> DataFrame:
     """
     kids = X.children(F.col("tree"))
     slots = F.when(F.size(kids) > 0, kids).otherwise(F.array(F.lit(None).cast("variant")))
-    return docs.select("*", F.posexplode(slots).alias("child_index", "child"))
+    rows = docs.select("*", F.posexplode(slots).alias("_at", "child"))
+    return rows.withColumn("child_index", F.col("earlier") + F.col("_at")).drop("_at")
 
 
 def candidate_texts(cands: DataFrame) -> DataFrame:
@@ -119,15 +120,11 @@ def shredded(stage: Stage, current: bool = True) -> DataFrame:
     return typed_books(candidate_texts(candidates(documents(stage, current))))
 
 
-def load_trees(wh: Warehouse, stage: Stage) -> DataFrame:
-    """Replace stg_books with one tree per current qualifying document; report the rest."""
-    wh.replace(CATALOG_TARGET, TREES_DDL)
-    append_trees(wh, parsed(stage))
-    return wh.table(CATALOG_TARGET)
-
-
 def append_trees(wh: Warehouse, p: DataFrame) -> None:
-    """Append one tree per qualifying document to stg_books; report the rest."""
+    """Append one tree per qualifying document to stg_books; report the rest.
+
+    A document too large for one tree has several, each with the next of the root's children.
+    """
     wh.ensure(CATALOG_TARGET, TREES_DDL)
     wh.insert(CATALOG_TARGET, p.where(F.col("tree").isNotNull()).select("path", "tree"))
     wh.ensure("load_skipped", SKIPPED_DDL)
@@ -136,7 +133,10 @@ def append_trees(wh: Warehouse, p: DataFrame) -> None:
 
 def load_xml(spark: SparkSession, data_dir: str, warehouse: Warehouse | None = None) -> DataFrame:
     """Load the current catalog files into stg_books as ordered element trees."""
-    return load_trees(warehouse or Warehouse.open(spark), Stage.open(spark, data_dir))
+    wh = warehouse or Warehouse.open(spark)
+    wh.replace(CATALOG_TARGET, TREES_DDL)
+    append_trees(wh, parsed(Stage.open(spark, data_dir)))
+    return wh.table(CATALOG_TARGET)
 
 
 def books_shred(spark: SparkSession, data_dir: str, warehouse: Warehouse | None = None) -> DataFrame:
@@ -147,8 +147,10 @@ def books_shred(spark: SparkSession, data_dir: str, warehouse: Warehouse | None
     """
     stage = Stage.open(spark, data_dir)
     wh = warehouse or Warehouse.open(spark)
-    trees = load_trees(wh, stage).select("path", F.col("xml_data").alias("tree"))
-    cands = typed_books(candidate_texts(candidates(trees)))
+    docs = parsed(stage)
+    wh.replace(CATALOG_TARGET, TREES_DDL)
+    append_trees(wh, docs)
+    cands = typed_books(candidate_texts(candidates(docs.where(F.col("tree").isNotNull()))))
     staged = wh.create_as(f"_books_{uuid.uuid4().hex[:12]}", cands.select("path", "child_index", *BOOK_COLUMNS, "reason"))
     wh.replace("books", BOOKS_DDL, {"primary_key": "book_id", "enforced": "false"})
     wh.insert("books", staged.where(F.col("reason").isNull()).select(*BOOK_COLUMNS))
@@ -261,14 +263,17 @@ def approx_top_authors(spark: SparkSession, data_dir: str, share: float = 0.01)
 def root_tags(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per document: the root's tag and its number of child elements."""
     d = documents(Stage.open(spark, data_dir))
-    return d.select("path", X.tag(F.col("tree")).alias("root_tag"), F.size(X.children(F.col("tree"))).cast("int").alias("children"))
+    return d.groupBy("path").agg(F.first(X.tag(F.col("tree"))).alias("root_tag"), F.sum(F.size(X.children(F.col("tree")))).cast("int").alias("children"))
 
 
 def nth_book(spark: SparkSession, data_dir: str) -> DataFrame:
     """The first and second book children of each root: id text and child tags."""
     d = documents(Stage.open(spark, data_dir))
-    books = d.select("path", F.filter(X.children(F.col("tree")), lambda e: X.tag(e) == "book").alias("books"))
-    rows = books.select("path", F.posexplode(F.slice("books", 1, 2)).alias("n", "b"))
+    books = F.filter(X.children(F.col("tree")), lambda e: X.tag(e) == "book")
+    # The first two of each tree; a document has one tree, or a few if it is large.
+    firsts = d.select("path", "earlier", F.posexplode(F.slice(books, 1, 2)).alias("at", "b"))
+    order = Window.partitionBy("path").orderBy("earlier", "at")
+    rows = firsts.withColumn("n", F.row_number().over(order) - 1).where("n < 2")
     return rows.select(
         "path",
         F.col("n").cast("int"),
@@ -279,8 +284,9 @@ def nth_book(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def positional_walk(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each root's third child and that child's first child, by position among child elements."""
-    d = documents(Stage.open(spark, data_dir)).where(F.size(X.children(F.col("tree"))) >= 3)
-    third = X.nth_child(F.col("tree"), 2)
+    at = 2 - F.col("earlier")
+    d = documents(Stage.open(spark, data_dir)).where((at >= 0) & (at < F.size(X.children(F.col("tree")))))
+    third = X.nth_child(F.col("tree"), at)
     first = X.nth_child(third, 0)
     return d.select(
         "path", X.tag(third).alias("child_tag"), X.tag(first).alias("first_tag"), X.text(first).alias("first_text")
@@ -293,11 +299,10 @@ def catalog_book_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     kids = X.children(F.col("tree"))
     books = F.size(F.filter(kids, lambda e: X.tag(e) == "book"))
     ok = F.col("tree").isNotNull()
-    return p.select(
-        "path",
-        ok.alias("parsed"),
-        F.when(ok, books).otherwise(0).cast("int").alias("books"),
-        F.when(ok, F.size(kids) - books).otherwise(0).cast("int").alias("others"),
+    return p.groupBy("path").agg(
+        F.bool_and(ok).alias("parsed"),
+        F.sum(F.when(ok, books).otherwise(0)).cast("int").alias("books"),
+        F.sum(F.when(ok, F.size(kids) - books).otherwise(0)).cast("int").alias("others"),
     )
 
 
@@ -327,10 +332,11 @@ def tag_inventory(spark: SparkSession, data_dir: str) -> DataFrame:
     The trees are walked level by level until a level has no elements.
     """
     d = documents(Stage.open(spark, data_dir))
-    level = d.select("path", X.tag(F.col("tree")).alias("tag_path"), F.col("tree").alias("e"))
+    level = d.select("path", X.tag(F.col("tree")).alias("tag_path"), F.col("tree").alias("e"), "earlier")
     found = None
     while True:
-        part = level.select("path", "tag_path", (X.attribute_count(F.col("e")) > 0).alias("attr"))
+        counted = level if found is not None else level.where("earlier = 0")  # a root of several trees is one element
+        part = counted.select("path", "tag_path", (X.attribute_count(F.col("e")) > 0).alias("attr"))
         found = part if found is None else found.unionByName(part)
         level = (
             level.select("path", "tag_path", F.explode(X.children(F.col("e"))).alias("c"))

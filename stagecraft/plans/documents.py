@@ -22,7 +22,10 @@ def flattened(rows: DataFrame, value: str) -> DataFrame:
 
 
 def flatten_documents(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The raw people files and the contents of the catalogs' roots, flattened by one level as they are."""
+    """The raw people files and the contents of the catalogs' roots, flattened by one level as they are.
+
+    A catalog too large for one tree is flattened tree by tree, so its indexes start anew in each.
+    """
     stage = Stage.open(spark, data_dir)
     files = people.parsed_files(stage).where(F.col("value").isNotNull()).select(F.lit(PEOPLE).alias("stage"), "path", "value")
     roots = books.documents(stage).select(F.lit(CATALOG).alias("stage"), "path", X.content(F.col("tree")).alias("value"))

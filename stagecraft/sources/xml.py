@@ -1,7 +1,7 @@
 """Catalog XML bodies as ordered element trees in a variant column.
 
 Parsing is the one Python step: an Arrow-batched pandas UDF runs expat over
-each body and emits the tree as JSON text, which ``parse_json`` turns into a
+each body and emits the tree as JSON text, which ``try_parse_json`` turns into a
 variant on the JVM.  Every query after the load navigates the variant with
 native expressions.
 """
@@ -10,31 +10,36 @@ from __future__ import annotations
 
 import sys
 
+import pandas as pd
 from pyspark import cloudpickle
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from . import xmlparse
 
 # Ship the parser by value so executors need not import this package.
 cloudpickle.register_pickle_by_value(sys.modules[xmlparse.__name__])
+cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
-_udf = None
+TOO_LARGE = "an element too large for one value"
 
 
-def tree_json(body: Column) -> Column:
-    """struct<tree: JSON text of the root element, error: why the body was rejected>."""
-    global _udf
-    if _udf is None:
-        _udf = F.pandas_udf(xmlparse.parse_series, "tree string, error string")
-    return _udf(body)
+def parse_documents(files: DataFrame, body_col: str = "body", tree_bytes: int = xmlparse.TREE_BYTES) -> DataFrame:
+    """Add ``tree`` (variant root element, NULL if rejected), ``earlier`` and ``error``.
 
+    A document whose tree would exceed ``tree_bytes`` has several rows: trees with
+    the same root and the next of its children each. ``earlier`` counts the
+    children that the rows before hold; it is 0 for every other document.
+    """
 
-def parse_documents(files: DataFrame, body_col: str = "body") -> DataFrame:
-    """Add ``tree`` (variant root element, NULL if rejected) and ``error``."""
-    parsed = files.withColumn("_p", tree_json(F.col(body_col)))
-    return parsed.select(
-        *[c for c in files.columns],
-        F.parse_json(F.col("_p.tree")).alias("tree"),
-        F.col("_p.error").alias("error"),
+    def parse(bodies: pd.Series) -> pd.DataFrame:
+        return xmlparse.parse_series(bodies, tree_bytes)
+
+    parse_udf = F.pandas_udf(parse, "trees array<string>, earlier array<int>, error string")
+    parts = files.withColumn("_p", parse_udf(F.col(body_col))).select(
+        *files.columns, F.col("_p.error").alias("_error"), F.explode_outer(F.arrays_zip("_p.trees", "_p.earlier")).alias("_t")
     )
+    # A step of its own, so that each tree is parsed once.
+    trees = parts.select(*files.columns, "_error", F.coalesce("_t.earlier", F.lit(0)).alias("earlier"), F.try_parse_json(F.col("_t.trees")).alias("tree"))
+    too_large = F.when(F.col("tree").isNull(), F.lit(TOO_LARGE))
+    return trees.select(*files.columns, "tree", "earlier", F.coalesce("_error", too_large).alias("error"))

@@ -23,6 +23,7 @@ LEDGER_DDL = (
     "load_id BIGINT, target STRING, file_id BIGINT, path STRING, "
     "loaded_at TIMESTAMP, status STRING, error STRING"
 )
+REQUIRED = "required_columns"  # the table property that names its NOT NULL columns
 LOADED, LOAD_FAILED = "LOADED", "LOAD_FAILED"
 OPEN_LOAD, OPEN_LOAD_DDL = "open_load", "table_name STRING, location STRING, file STRING"
 
@@ -86,10 +87,7 @@ class Warehouse:
     def replace(self, table: str, ddl: str, properties: dict[str, str] | None = None) -> DataFrame:
         """Start a table afresh with declared columns, discarding its rows and its load history."""
         self.spark.sql(f"DROP TABLE IF EXISTS {self.name(table)}")
-        props = ""
-        if properties:
-            props = " TBLPROPERTIES (" + ", ".join(f"'{k}' = '{v}'" for k, v in properties.items()) + ")"
-        self.spark.sql(f"CREATE TABLE {self.name(table)} ({ddl}) USING parquet{props}")
+        self._create(table, ddl, properties or {})
         if table != LEDGER and self.exists(LEDGER):
             loads = self.table(LEDGER)
             if not loads.where(F.col("target") == table).isEmpty():
@@ -98,11 +96,26 @@ class Warehouse:
 
     def ensure(self, table: str, ddl: str) -> DataFrame:
         if not self.exists(table):
-            self.spark.sql(f"CREATE TABLE {self.name(table)} ({ddl}) USING parquet")
+            self._create(table, ddl, {})
         return self.table(table)
 
+    def _create(self, table: str, ddl: str, properties: dict[str, str]) -> None:
+        # Spark forgets NOT NULL for Parquet tables, so a property keeps it.
+        required = ",".join(f.name for f in T.StructType.fromDDL(ddl) if not f.nullable)
+        properties = properties | ({REQUIRED: required} if required else {})
+        props = " TBLPROPERTIES (" + ", ".join(f"'{k}' = '{v}'" for k, v in properties.items()) + ")" if properties else ""
+        self.spark.sql(f"CREATE TABLE {self.name(table)} ({ddl}) USING parquet{props}")
+
+    def _checked(self, table: str, df: DataFrame) -> DataFrame:
+        """``df``, which fails as it runs if a NOT NULL column of the table would get a null."""
+        properties = {r.key: r.value for r in self.spark.sql(f"SHOW TBLPROPERTIES {self.name(table)}").collect()}
+        for name in filter(None, properties.get(REQUIRED, "").split(",")):
+            own = df.columns[self.table(table).columns.index(name)]
+            df = df.withColumn(own, F.coalesce(F.col(_quote(own)), F.raise_error(F.lit(f"{table}.{name} must not be null"))))
+        return df
+
     def insert(self, table: str, df: DataFrame) -> None:
-        """Append by position, casting each column to the target's type."""
+        """Append by position, casting each column to the target's type; a null in a NOT NULL column fails the append."""
         target = self.table(table).schema
         if len(df.columns) != len(target.fields):
             raise ValueError(f"{table} has {len(target.fields)} columns, got {len(df.columns)}")
@@ -110,7 +123,7 @@ class Warehouse:
             F.col(_quote(c)).cast(_storage_type(f.dataType)).alias(f.name)
             for c, f in zip(df.columns, target.fields)
         ]
-        df.select(*cols).write.insertInto(self.name(table))
+        self._checked(table, df.select(*cols)).write.insertInto(self.name(table))
 
     def create_as(self, table: str, df: DataFrame) -> DataFrame:
         """Materialise a query as a new table; fails if the table exists."""
@@ -130,7 +143,7 @@ class Warehouse:
         run = uuid.uuid4().hex[:12]
         fresh, folder = f"{table}__{run}", self.folder("rows", f"{table}-{run}")
         self.spark.sql(f"CREATE TABLE {self.name(fresh)} LIKE {self.name(table)} USING parquet LOCATION '{folder}'")
-        self.insert(fresh, df)
+        self.insert(fresh, self._checked(table, df))
         self.spark.sql(f"ALTER TABLE {self.name(table)} SET LOCATION '{folder}'")
         self.spark.catalog.refreshTable(self.name(table))
         self.spark.sql(f"DROP TABLE {self.name(fresh)}")  # its rows stay, as it names its folder itself

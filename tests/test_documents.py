@@ -10,7 +10,7 @@ from stagecraft.functions import xmltree as X
 from stagecraft.plans import people
 from stagecraft.sources import json as J
 from stagecraft.sources.xml import parse_documents
-from stagecraft.sources.xmlparse import parse_tree
+from stagecraft.sources.xmlparse import parse_trees
 
 # Made-up people documents for the test, including broken bodies.
 BODIES = [
@@ -82,16 +82,16 @@ XML = {
 
 
 def test_tree_parser():
-    t = json.loads(parse_tree(XML["ok"])[0])
+    t = json.loads(parse_trees(XML["ok"])[0][0][1])
     assert t["@"] == "catalog" and len(t["$"]) == 3
     book = t["$"][0]
     assert book["@lang"] == "en"
     assert [c["@"] for c in book["$"]] == ["id", "genre", "title", "author", "author"]
     assert book["$"][0]["$"] == "007" and book["$"][1]["$"] == "" and book["$"][2]["$"] == "A & <B>"
-    assert json.loads(parse_tree(XML["one"])[0])["$"]["@"] == "book"
-    assert json.loads(parse_tree(XML["none"])[0])["$"] == " "
+    assert json.loads(parse_trees(XML["one"])[0][0][1])["$"]["@"] == "book"
+    assert json.loads(parse_trees(XML["none"])[0][0][1])["$"] == " "
     for k in ("dtd", "bad", "empty"):
-        tree, err = parse_tree(XML[k])
+        tree, err = parse_trees(XML[k])
         assert tree is None and err
 
 
