@@ -1,7 +1,7 @@
 """Secrets in documents: candidates by form, false positives removed by a random forest.
 
 Every long run of key-like characters that has a digit or changes case is a
-candidate, and so is whatever is assigned to a name such as password, whole and
+candidate, and so is any very long one, and whatever is assigned to a name such as password, whole and
 at any length. Most are card numbers, identifiers or odd words. A random forest,
 trained on labelled findings, tells them apart by length, the transitions
 between characters, how much of the candidate is made of dictionary words, the
@@ -23,9 +23,12 @@ from pyspark.sql import functions as F
 from stagecraft.warehouse import shared_root
 
 from .batches import with_column
+from .planted import planted
 from .words import LOWER, blocks, coded, text_buffer, word_spans
 
 SHORTEST = 12
+ALWAYS = 24  # a run this long needs neither digit nor change of case
+PLANTED = 6000  # findings of known formats that train the forest besides a corpus's own
 KEY = np.isin(np.arange(256), list(b"ABCDEFGHIJKLMNOPQRSTUVWXYZabcdefghijklmnopqrstuvwxyz0123456789+/_-"))
 LETTERS = ((np.arange(256) >= 97) & (np.arange(256) < 123)) | (np.arange(256) >= 128)
 BUCKETS = 16  # for the path and for each neighbouring word
@@ -37,7 +40,7 @@ SCANNED = 1 << 20  # bytes of text for which numbers are kept at once
 SECRET, HARMLESS = 1, 0
 #: Findings that their form or the word before them settles, to label a corpus that has no labels yet.
 ISSUED = re.compile(r"(AKIA|ASIA)[A-Z0-9]{16}|gh[pousr]_[A-Za-z0-9]{36}|xox[abprs]-[A-Za-z0-9-]{20,}")
-PLAIN = r"^([0-9-]+|(?:[A-Z]?[a-z]{2,}+[-/_]?)++[0-9]{0,4})$"  # numbers, and names made of words
+PLAIN = r"^(?!.*[a-z]{24})([0-9-]+|(?:[A-Z]?[a-z]{2,}+[-/_]?)++[0-9]{0,4})$"  # numbers, and names made of words
 NAMES = r"(?:password|passwd|secret|token|api_?key|access_?key)"
 NAMED = re.compile(f"{NAMES}$")
 #: What is assigned to such a name: all between quotes, or all up to the next space.
@@ -94,7 +97,7 @@ def candidates(texts: pa.Array) -> Iterator[tuple[int, int, int, bytes, str, str
     upper = (data >= 65) & (data < 91)
     turns = np.append(0, np.cumsum(np.append(False, (data[:-1] >= 97) & (data[:-1] < 123) & upper[1:])))
     odd = (digits[ends] > digits[starts]) | (turns[ends] > turns[np.minimum(starts + 1, len(data))])
-    chosen = np.flatnonzero((ends - starts >= SHORTEST) & odd)
+    chosen = np.flatnonzero((ends - starts >= SHORTEST) & odd | (ends - starts >= ALWAYS))
     raw = data.tobytes()
     limits = bounds.tolist()
     named = np.array([(row, *found.span(found.lastindex)) for row, (a, b) in enumerate(zip(limits, limits[1:])) for found in ASSIGNED.finditer(raw, a, b)], np.int64).reshape(-1, 3)
@@ -122,7 +125,7 @@ def features(corpus: Corpus, value: str, before: str, after: str, joint: str, pa
     return [
         float(len(raw)), float(np.mean(kinds == 1)), float(np.mean(kinds == 3)), float(np.mean(kinds[1:] != kinds[:-1])) if len(raw) > 1 else 0.0,
         float(corpus.surprise[low[:-1], low[1:]].mean()) if len(raw) > 1 else 0.0, len(set(value)) / len(value), corpus.coverage(value),
-        float(bool(NAMED.search(before))), float(joint in "=:\"'" and joint != ""), *_bucket(path), *_bucket(before), *_bucket(after),
+        float(np.mean(kinds % 2 == 0)), float(np.mean((kinds == 1) | (raw >= 97) & (raw < 103))), float(bool(NAMED.search(before))), float(joint in "=:\"'" and joint != ""), *_bucket(path), *_bucket(before), *_bucket(after),
     ]
 
 
@@ -191,10 +194,10 @@ def with_secrets(docs: DataFrame, labelled: DataFrame | None = None, max_labels:
     """`docs` with an array column of all candidates: start and stop in bytes of the text, value, probability and secret, whether it is one.
 
     `labelled` holds findings with a column `secret`, 1 or 0; by default those
-    of `docs` that `labelled_by_form` settles. At most about `max_labels`
+    of `docs` that `labelled_by_form` settles, and `PLANTED` ones of known formats. At most about `max_labels`
     distinct ones, half of them secrets, chosen by a hash, train the forest. Null and empty texts have no
-    candidates; null paths are a path of their own. With labels of one kind
-    only, every candidate gets that kind; without any, none is a secret.
+    candidates; null paths are a path of their own. If `labelled` has one kind
+    only, every candidate gets that kind; if it is empty, none is a secret.
     """
     shared_root(docs.sparkSession)
     corpus = Corpus.counted(docs, text)
@@ -206,6 +209,8 @@ def with_secrets(docs: DataFrame, labelled: DataFrame | None = None, max_labels:
     for secret, size in sorted(sizes.items()):
         share = min(1.0, max_labels / len(sizes) / size)
         rows += known.where((F.col("secret") == secret) & (F.pmod(order, F.lit(1 << 20)) < int(share * (1 << 20)))).orderBy(order, *finding).limit(max_labels).collect()
+    if labelled is None and (rows or corpus.words):
+        rows += planted(rows, sorted(corpus.words), PLANTED)
     forest = None
     if rows:
         forest = Forest(np.array([features(corpus, r.value, r.before, r.after, r.joint, r.path) for r in rows]), np.array([float(r.secret) for r in rows]))

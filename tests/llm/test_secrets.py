@@ -1,5 +1,6 @@
 import random
 
+from stagecraft.llm import planted
 from stagecraft.llm.secrets import REDACTED, findings, labelled_by_form, redacted, with_secrets
 
 HEX, CAPS = "0123456789abcdef", "ABCDEFGHIJKLMNOPQRSTUVWXYZ0123456789"
@@ -59,3 +60,24 @@ def test_copies_of_a_finding_do_not_push_others_out(make):
     copies = [(1000 + i, f"paid by {card} today", "src1") for i in range(40000)]
     out = with_secrets(make(rows + copies, "doc_id long, text string, source string"), max_labels=60).where("doc_id < 1000").collect()
     assert sum([s.value for s in r.secrets if s.secret] == truth[r.doc_id] for r in out) > 0.9 * len(truth)
+
+
+def test_kinds_that_the_corpus_does_not_label(make, monkeypatch):
+    """Credentials of a format left out of training, and hashes and checksums among prose; all made up for the test."""
+    monkeypatch.setattr(planted, "CREDENTIALS", [c for c in planted.CREDENTIALS if c[0] not in ("sk_live_", "npm_")])
+    rng = random.Random(7)
+    key = lambda letters, size: "".join(rng.choice(letters) for _ in range(size))
+    kinds = {
+        "paid with sk_live_{} since May": (planted.ALNUM, 24, True),
+        "published by npm_{} today": (planted.ALNUM, 36, True),
+        "the key {} opens it": (planted.LOWER, 32, True),
+        "fixed in commit {} last week": (HEX, 40, False),
+        "the archive has sha256 {} and": (HEX, 64, False),
+        "see {} for the old state": (HEX, 40, False),
+    }
+    rows, _ = corpus(6)
+    texts = [(1000 + i, form.format(key(letters, size)), secret) for i, (form, (letters, size, secret)) in enumerate(list(kinds.items()) * 20)]
+    docs = make(rows + [(i, text, "src1") for i, text, _ in texts], "doc_id long, text string, source string")
+    got = {r.doc_id: any(s.secret for s in r.secrets) for r in with_secrets(docs).where("doc_id >= 1000").collect()}
+    for k, form in enumerate(kinds):
+        assert sum(got[i] == secret for i, _, secret in texts[k :: len(kinds)]) >= 18, form
