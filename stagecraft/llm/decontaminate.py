@@ -106,25 +106,26 @@ class SuffixArray:
             high[open_] = np.where(right, high[open_], middle)
         return low
 
-    def search(self, tests: Suffixes) -> np.ndarray:
-        """Test suffixes whose window occurs, in rows: suffix, its range at the window's length, its longest match and that range."""
+    def search(self, tests: Suffixes) -> tuple[np.ndarray, np.ndarray]:
+        """Test suffixes whose window occurs, with its range; and ranges where matches of a window or more end, with a suffix and its words that match."""
         live = np.flatnonzero(tests.length >= tests.need)
         low, high = np.zeros(len(live), np.int64), np.full(len(live), len(self.at))
-        window = np.full((2, len(live)), -1)
-        found = [np.zeros((6, 0), np.int64)]
-        for depth in range(tests.deepest):
+        windows, matches = [np.zeros((3, 0), np.int64)], [np.zeros((4, 0), np.int64)]
+        for depth in range(tests.deepest + 1):
             if not len(live):
                 break
             code = tests.codes[tests.first[live] + depth]
             after_low, after_high = self.narrowed(low, high, code, depth, False), self.narrowed(low, high, code, depth, True)
             over = (after_low >= after_high) | (tests.length[live] <= depth)
-            done = over & (window[0] >= 0)
-            found.append(np.stack([live[done], *window[:, done], np.full(int(done.sum()), depth), low[done], high[done]]))
-            live, low, high, window = live[~over], after_low[~over], after_high[~over], window[:, ~over]
+            # A match ends for the whole range, or for the places that the next word leaves out.
+            ended = np.flatnonzero((over | (after_high - after_low < high - low)) & (tests.need[live] <= depth))
+            if len(ended):
+                ended = ended[_distinct(low[ended], high[ended])[0]]
+                matches.append(np.stack([live[ended], np.full(len(ended), depth), low[ended], high[ended]]))
+            live, low, high = live[~over], after_low[~over], after_high[~over]
             reached = depth + 1 == tests.need[live]
-            window[:, reached] = low[reached], high[reached]
-        found.append(np.stack([live, *window, tests.length[live], low, high]))
-        return np.concatenate(found, axis=1)
+            windows.append(np.stack([live[reached], low[reached], high[reached]]))
+        return np.concatenate(windows, axis=1), np.concatenate(matches, axis=1)
 
 
 def _distinct(*columns: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
@@ -141,9 +142,7 @@ def _report(block: pa.RecordBatch, text: str, into: str, tests: Suffixes) -> pa.
     slot = np.minimum(np.searchsorted(tests.vocabulary, hashes), max(len(tests.vocabulary) - 1, 0))
     codes = np.where(tests.vocabulary[slot] == hashes, slot + 1, 0) if len(tests.vocabulary) else np.zeros(len(hashes), np.int64)
     array = SuffixArray(codes, at[1:], tests.shortest, tests.deepest)
-    suffix, first, stop, length, long_first, long_stop = array.search(tests)
-    order = np.argsort(suffix)
-    suffix, first, stop, length, long_first, long_stop = (x[order] for x in (suffix, first, stop, length, long_first, long_stop))
+    (suffix, first, stop), (matching, length, match_first, match_stop) = array.search(tests)
 
     cover = np.zeros(len(codes) + 1, np.int64)
     items: dict[int, set[str]] = {}
@@ -167,16 +166,15 @@ def _report(block: pa.RecordBatch, text: str, into: str, tests: Suffixes) -> pa.
     for doc, range_ in pairs.T.tolist():
         items.setdefault(doc, set()).update(names[range_])
     # Ranges of longer matches lie within those of shorter ones, so the longest at each place is written last.
-    one, _ = _distinct(length, long_first, long_stop)
     owner = np.full(len(array.at), -1)
-    for k in one[np.argsort(length[one], kind="stable")].tolist():
-        owner[long_first[k] : long_stop[k]] = k
+    for k in np.argsort(length, kind="stable").tolist():
+        owner[match_first[k] : match_stop[k]] = k
     slots = np.flatnonzero(owner >= 0)
     where, owner = array.at[slots], owner[slots]
     docs = np.searchsorted(at, where, side="right") - 1
     best = np.lexsort((where, -length[owner], docs))
     best = best[np.append(True, docs[best][1:] != docs[best][:-1])] if len(best) else best
-    for doc, size, item, place in zip(docs[best].tolist(), length[owner[best]].tolist(), tests.item[suffix[owner[best]]].tolist(), where[best].tolist(), strict=True):
+    for doc, size, item, place in zip(docs[best].tolist(), length[owner[best]].tolist(), tests.item[matching[owner[best]]].tolist(), where[best].tolist(), strict=True):
         if size > longest.get(doc, (0,))[0]:
             longest[doc] = (size, tests.ids[item], place - int(at[doc]))
 

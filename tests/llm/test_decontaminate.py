@@ -61,3 +61,11 @@ def test_repeated_words_and_shared_sentences(make):
     assert (rows[1].n_hit, rows[1]["items"], rows[1].longest, rows[1].longest_at) == (300_000, ["9000"], 60, 0)
     assert (rows[2].n_hit, rows[2]["items"], rows[2].longest) == (55_000, sorted(map(str, range(3000))), 11)
     assert rows[3].n_hit == 0
+
+
+def test_documents_repeat_an_item_to_different_lengths(make):
+    own = [f"w{k}" for k in range(30)]
+    docs = make([(1, " ".join(own)), (2, "x " + " ".join(own[:12])), (3, " ".join(own[5:20])), (4, " ".join(own[:9]))], "doc_id long, text string").coalesce(1)
+    rows = with_matches(docs, make([(7, " ".join(own))], "item_id long, text string")).collect()
+    found = {r.doc_id: (r.matches.n_hit, r.matches["items"], r.matches.longest, r.matches.longest_item, r.matches.longest_at) for r in rows}
+    assert found == {1: (30, ["7"], 30, "7", 0), 2: (12, ["7"], 12, "7", 1), 3: (15, ["7"], 15, "7", 0), 4: (0, [], 0, None, None)}
