@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 
 from ..operators.merge import merge_latest
 from ..sources import csv
-from ..warehouse import Warehouse
+from ..warehouse import Warehouse, stored
 
 LANDED_SCHEMA = "file_id BIGINT, path STRING, landed_at TIMESTAMP_NTZ, line_no INT, line STRING"
 
@@ -74,8 +74,7 @@ class SalesIngest:
 
     def process(self, batch: DataFrame, batch_id: int) -> None:
         wh = self.wh
-        batch = batch.persist()
-        versions = _digests(batch)
+        versions = _digests(batch).checkpoint()
         earlier = wh.table("stream_versions").where(F.col("batch_id") < batch_id).select("path", "digest", "landed_at", "file_id")
         # A version repeats an earlier one when an earlier version of its path
         # (from an earlier batch or earlier in this batch) has the same digest.
@@ -89,7 +88,9 @@ class SalesIngest:
         lines = batch.join(fresh, "file_id", "left_semi")
         recs = csv.data_records(lines.select("file_id", "line_no", "line"))
         recs = csv.with_fields(recs.join(versions.select("file_id", "path", "landed_at"), "file_id"))
-        typed = csv.type_records(recs, csv.SALES_SPEC)
+        # Records are typed once; the raw text is needed for rejects only.
+        typed = csv.type_records(recs, csv.SALES_SPEC).drop("fields", "n_lines")
+        typed = stored(typed.withColumn("record", F.when(F.col("error").isNotNull(), F.col("record"))), "typed")
         bid = F.lit(batch_id).cast("long")
         _overwrite_batch(
             wh,
@@ -107,7 +108,6 @@ class SalesIngest:
             wh, "stream_versions",
             marked.select("path", "file_id", "landed_at", "digest", "appended", bid.alias("batch_id")),
         )
-        batch.unpersist()
 
     def run(self, landing_dir: str, checkpoint: str | None = None, files_per_batch: int = 64) -> DataFrame:
         """Process everything landed so far, then stop; rerun to pick up new files."""
