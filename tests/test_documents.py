@@ -2,6 +2,7 @@
 
 import json
 
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
@@ -9,7 +10,7 @@ from stagecraft.functions import variant as V
 from stagecraft.functions import xmltree as X
 from stagecraft.plans import people
 from stagecraft.sources import json as J
-from stagecraft.sources.xml import parse_documents
+from stagecraft.sources.xml import parse_batches, parse_documents
 from stagecraft.sources.xmlparse import parse_trees
 
 # Made-up people documents for the test, including broken bodies.
@@ -95,6 +96,14 @@ def test_tree_parser():
         assert tree is None and err
 
 
+def test_trees_leave_a_batch_a_few_at_a_time():
+    batch = pa.RecordBatch.from_pydict({"path": [str(k) for k in range(60)], "body": [XML["ok"], XML["bad"], None] * 20})
+    parts = list(parse_batches(iter([batch]), "body", 1 << 20, held_chars=1000))
+    assert [p for part in parts for p in part.column("path").to_pylist()] == [str(k) for k in range(60)]
+    tree = len(parse_trees(XML["ok"])[0][0][1])
+    assert all(sum(len(t or "") for t in part.column("_tree").to_pylist()) < 1000 + tree for part in parts)
+
+
 def test_tree_navigation(spark):
     df = spark.createDataFrame(list(XML.items()), "path string, body string")
     t = parse_documents(df).where(F.col("tree").isNotNull())
