@@ -143,19 +143,25 @@ class DailyRevenue:
         _partitioned(wh, "daily_revenue_parts", "sale_date DATE, sales BIGINT, revenue DECIMAL(38,2), batch_id BIGINT")
         _partitioned(wh, "late_records", "sale_date DATE, late BIGINT, batch_id BIGINT")
 
-    def process(self, batch: DataFrame, source_table: str) -> None:
-        arrival = F.to_date("landed_at")
+    def ingested(self, batch: DataFrame, source_table: str) -> DataFrame:
+        """All rows of the ingestion's batches that ``batch`` names.
+
+        The few batch ids go to the rows: dealt out by id, all rows would meet in as many tasks as there are batches.
+        """
         self.wh.spark.catalog.refreshTable(self.wh.name(source_table))
-        ingested = self.wh.table(source_table).join(batch.select("batch_id").distinct(), "batch_id", "left_semi")
-        rows = ingested.where(F.col("sale_date").isNotNull())
-        on_time = F.col("sale_date") >= F.date_sub(arrival, self.late_days)
+        return self.wh.table(source_table).join(F.broadcast(batch.select("batch_id").distinct()), "batch_id", "left_semi")
+
+    def process(self, batch: DataFrame, source_table: str) -> None:
+        rows = self.ingested(batch, source_table).where(F.col("sale_date").isNotNull())
+        on_time = F.col("sale_date") >= F.date_sub(F.to_date("landed_at"), self.late_days)
         amount = (F.col("quantity") * F.col("unit_price")).cast("decimal(38,2)")
-        counted = rows.where(on_time).groupBy("sale_date", "batch_id").agg(
-            F.count(F.lit(1)).alias("sales"), F.coalesce(F.sum(amount), F.lit(0)).alias("revenue")
-        )
-        _overwrite_batch(self.wh, "daily_revenue_parts", counted.select("sale_date", "sales", "revenue", "batch_id"))
-        late = rows.where(~on_time).groupBy("sale_date", "batch_id").agg(F.count(F.lit(1)).alias("late"))
-        _overwrite_batch(self.wh, "late_records", late.select("sale_date", "late", "batch_id"))
+        days = rows.groupBy("sale_date", "batch_id").agg(
+            F.count(F.when(on_time, 1)).alias("sales"),
+            F.coalesce(F.sum(F.when(on_time, amount)), F.lit(0)).alias("revenue"),
+            F.count(F.when(~on_time, 1)).alias("late"),
+        ).checkpoint()
+        _overwrite_batch(self.wh, "daily_revenue_parts", days.where("sales > 0").select("sale_date", "sales", "revenue", "batch_id"))
+        _overwrite_batch(self.wh, "late_records", days.where("late > 0").select("sale_date", "late", "batch_id"))
 
     def run(self, source_table: str = SALES_STREAM, checkpoint: str | None = None) -> DataFrame:
         spark = self.wh.spark
@@ -163,7 +169,7 @@ class DailyRevenue:
         # Files of a batch written again are gone; the ones in their place are read.
         stream = spark.readStream.schema(src.schema).option("ignoreMissingFiles", True).parquet(self.wh.folder(source_table.lower()))
         q = (
-            stream.writeStream.foreachBatch(lambda batch, _: self.process(batch, source_table))
+            stream.select("batch_id").writeStream.foreachBatch(lambda batch, _: self.process(batch, source_table))
             .option("checkpointLocation", checkpoint or self.wh.folder("_streams", "daily_revenue"))
             .trigger(availableNow=True)
             .start()

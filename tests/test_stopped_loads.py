@@ -6,7 +6,7 @@ from decimal import Decimal
 import pytest
 
 from stagecraft.plans import models, people, retail
-from stagecraft.streaming.ingest import LANDED_SCHEMA, DailyRevenue, SalesIngest
+from stagecraft.streaming.ingest import LANDED_SCHEMA, SALES_STREAM, DailyRevenue, SalesIngest
 from stagecraft.warehouse import LEDGER, Warehouse
 
 
@@ -95,6 +95,20 @@ def test_daily_revenue_counts_a_repeated_batch_once(spark):
     assert [(r.sale_date, r.late) for r in wh.table("late_records").collect()] == [(dt.date(2024, 2, 1), 1)]
 
 
+def test_ingested_rows_are_not_dealt_out_by_their_batch(spark):
+    wh = Warehouse.open(spark)
+    SalesIngest(wh)
+    limit = "spark.sql.autoBroadcastJoinThreshold"
+    before = spark.conf.get(limit)
+    spark.conf.set(limit, "-1")  # as if the tables were too large to be sent around unasked
+    try:
+        rows = DailyRevenue(wh).ingested(wh.table(SALES_STREAM), SALES_STREAM)
+        plan = rows._jdf.queryExecution().executedPlan().toString()
+    finally:
+        spark.conf.set(limit, before)
+    assert "BroadcastHashJoin" in plan and "SortMergeJoin" not in plan
+
+
 def test_products_with_unknown_words(spark):
     names = lambda *n: spark.createDataFrame(list(enumerate(n)), "product_id long, product_name string")
     held_out = names("Red lamp X200", "red SOFA", "Lamp, red!", "", "77")
