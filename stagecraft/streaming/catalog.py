@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from ..plans import books as B
-from ..sources.xml import parse_documents
+from ..sources.xml import parse_documents, parse_once
 from ..warehouse import Warehouse, stored
 from .ingest import _overwrite_batch, _partitioned
 
@@ -39,7 +39,7 @@ class CatalogIngest:
         # A version repeats another when an earlier one of its path has the same body, in this batch or before.
         order = Window.partitionBy("path", "digest").orderBy("batch_id", "landed_at", "file_id")
         first = seen.unionByName(earlier).withColumn("n", F.row_number().over(order)).where((F.col("n") == 1) & (F.col("batch_id") == batch_id))
-        parsed = parse_documents(batch.join(first.select("file_id"), "file_id", "left_semi")).checkpoint()
+        parsed = parse_once(batch.join(first.select("file_id"), "file_id", "left_semi"), parse_documents)
         trees = parsed.where(F.col("tree").isNotNull())
         typed = stored(B.typed_books(B.candidate_texts(B.candidates(trees))).select(*SOURCE, *B.BOOK_COLUMNS, "reason"), "books")
         good, bad = F.col("reason").isNull(), F.col("reason").isNotNull()

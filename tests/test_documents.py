@@ -10,7 +10,7 @@ from stagecraft.functions import variant as V
 from stagecraft.functions import xmltree as X
 from stagecraft.plans import people
 from stagecraft.sources import json as J
-from stagecraft.sources.xml import parse_batches, parse_documents
+from stagecraft.sources.xml import DOCUMENTS_AT_ONCE, parse_batches, parse_documents, parse_once
 from stagecraft.sources.xmlparse import parse_trees
 
 # Made-up people documents for the test, including broken bodies.
@@ -122,3 +122,18 @@ def test_tree_navigation(spark):
     assert (rows["ok"].n, rows["ok"].a0, rows["ok"].id1, rows["ok"].tag1, rows["ok"].attrs) == (3, "X", "2", "magazine", 1)
     assert (rows["one"].n, rows["one"].id1) == (1, None)
     assert rows["none"].n == 0
+
+
+def test_parser_gets_few_documents_at_once(spark):
+    def sizes(files):
+        def count(batches):
+            for batch in batches:
+                yield pa.RecordBatch.from_pydict({"n": [batch.num_rows]})
+
+        return files.mapInArrow(count, "n bigint")
+
+    files = spark.range(300).coalesce(1)
+    before = spark.conf.get("spark.sql.execution.arrow.maxRecordsPerBatch")
+    got = [r.n for r in parse_once(files, sizes).collect()]
+    assert sum(got) == 300 and max(got) <= DOCUMENTS_AT_ONCE
+    assert spark.conf.get("spark.sql.execution.arrow.maxRecordsPerBatch") == before
