@@ -98,3 +98,9 @@ def test_fields_match_reference(spark, small):
     df = spark.createDataFrame([(x,) for x in made_up + lines], "record string")
     for r in df.select("record", csv.split_fields(F.col("record")).alias("fields")).collect():
         assert r.fields == B.split_fields(r.record), r.record[:200]
+
+
+def test_a_date_with_more_text_is_no_date(spark):
+    texts = ["2026-01-05", "2026-01-05\n", "2026-01-05T00", "2026-1-5", "2024-02-29", "2026-02-29", "0000-01-01"]
+    df = spark.createDataFrame([([None, None, None, x, None, None],) for x in texts], "fields array<string>")
+    assert [r.error is None for r in csv.type_records(df, csv.SALES_SPEC).select("error").collect()] == [True, False, False, False, True, False, True]

@@ -3,8 +3,10 @@
 import pytest
 
 from stagecraft.plans import folder
+from stagecraft.plans import records as R
 from stagecraft.sources.csv import CsvFormat
 from stagecraft.sources.folder import read_lines
+from stagecraft.sources.stage import Stage
 from stagecraft.warehouse import Warehouse
 
 FILES = {
@@ -64,3 +66,26 @@ def test_a_folder_may_hold_one_stage_only(spark, tmp_path):
     (tmp_path / "people").mkdir()
     (tmp_path / "people" / "a.json").write_text("{}")
     assert [tuple(r)[:2] + (r.records,) for r in folder.load_folder(spark, str(tmp_path)).collect()] == [("people", "a.json", 1)]
+
+
+def _plan(spark, rows):
+    """The plan made of ``rows()`` as if no table were small enough to be sent around unasked."""
+    limit = "spark.sql.autoBroadcastJoinThreshold"
+    before = spark.conf.get(limit)
+    spark.conf.set(limit, "-1")
+    try:
+        return rows()._jdf.queryExecution().executedPlan().toString()
+    finally:
+        spark.conf.set(limit, before)
+
+
+def test_lines_are_numbered_where_they_stand(spark, tmp_path):
+    (tmp_path / "a b+c.csv").write_text("x\ny\n")
+    assert sorted(tuple(r) for r in read_lines(spark, str(tmp_path)).collect()) == [("a b+c.csv", 1, "x"), ("a b+c.csv", 2, "y")]
+    assert "SortMergeJoin" not in _plan(spark, lambda: read_lines(spark, str(tmp_path)))
+
+
+def test_lines_stay_in_place_for_their_versions(spark, small):
+    stage = Stage.open(spark, small)
+    assert "SortMergeJoin" not in _plan(spark, lambda: R.records_of(stage, R.versions_of(stage)).where("n_lines = 1"))
+
