@@ -104,3 +104,12 @@ def test_a_date_with_more_text_is_no_date(spark):
     texts = ["2026-01-05", "2026-01-05\n", "2026-01-05T00", "2026-1-5", "2024-02-29", "2026-02-29", "0000-01-01"]
     df = spark.createDataFrame([([None, None, None, x, None, None],) for x in texts], "fields array<string>")
     assert [r.error is None for r in csv.type_records(df, csv.SALES_SPEC).select("error").collect()] == [True, False, False, False, True, False, True]
+
+
+def test_records_are_split_in_a_compiled_column(spark):
+    """Spark interprets a generator that holds a function over array elements, row by row."""
+    rows = csv.with_fields(spark.createDataFrame([('1,"a, b",',), ("2,,c",)], "record string"))
+    assert [r.fields for r in rows.collect()] == [["1", "a, b", None], ["2", None, "c"]]
+    plan = rows._jdf.queryExecution().executedPlan().toString()
+    generators = [line for line in plan.splitlines() if "Generate explode" in line]
+    assert generators and not any("lambda" in line for line in generators)

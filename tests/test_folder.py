@@ -89,3 +89,9 @@ def test_lines_stay_in_place_for_their_versions(spark, small):
     stage = Stage.open(spark, small)
     assert "SortMergeJoin" not in _plan(spark, lambda: R.records_of(stage, R.versions_of(stage)).where("n_lines = 1"))
 
+
+def test_lines_of_given_files_carry_their_ids(spark, tmp_path):
+    (tmp_path / "a b+c.csv").write_text("x\ny\n")
+    (tmp_path / "other.csv").write_text("z\n")
+    files = spark.createDataFrame([(7, "a b+c.csv"), (8, "none.csv")], "file_id bigint, path string")
+    assert sorted(tuple(r) for r in read_lines(spark, str(tmp_path), files).collect()) == [(7, 1, "x"), (7, 2, "y")]
